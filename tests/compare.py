@@ -60,7 +60,7 @@ def _norm(v, digits: int):
             return ("nan",)
         if math.isinf(v):
             return ("inf", v > 0)
-        return round(v, digits) + 0.0
+        return v + 0.0
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -74,8 +74,16 @@ def _norm(v, digits: int):
     return v
 
 
+def _coarse(x):
+    if isinstance(x, float):
+        return f"{x:.4g}"
+    if isinstance(x, tuple):
+        return tuple(_coarse(y) for y in x)
+    return x
+
+
 def _key(row):
-    return tuple((x is None, repr(x)) for x in row)
+    return tuple((x is None, repr(_coarse(x))) for x in row)
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:

@@ -55,19 +55,11 @@ def period_sums(readings: DataFrame, grain: str = "day") -> DataFrame:
     )
 
 
-def rollup(
-    registry: DataFrame,
-    readings: DataFrame,
-    grain: str = "day",
-    broadcast_rows: int = BROADCAST_ROWS,
+def rollup_from_sums(
+    registry: DataFrame, sums: DataFrame, broadcast_rows: int = BROADCAST_ROWS
 ) -> DataFrame:
-    """Gold rows: energy per country, period, irradiation and plant.
-
-    ``registry`` holds ``plant_id, country, average_irradiation`` with
-    repeats; ``readings`` holds ``plant_id, date, energy_produced``.
-    """
+    """Gold rows from per-``(plant_id, date)`` energy sums and the registry."""
     reg = registry.select(*REGISTRY_COLUMNS)
-    sums = period_sums(readings, grain)
     matched = (
         sums.join(bounded_broadcast(reg, broadcast_rows), "plant_id", "inner")
         .groupBy("country", "date", "average_irradiation", "plant_id")
@@ -88,6 +80,20 @@ def rollup(
     return matched.select(*GOLD_COLUMNS).unionByName(silent)
 
 
+def rollup(
+    registry: DataFrame,
+    readings: DataFrame,
+    grain: str = "day",
+    broadcast_rows: int = BROADCAST_ROWS,
+) -> DataFrame:
+    """Gold rows: energy per country, period, irradiation and plant.
+
+    ``registry`` holds ``plant_id, country, average_irradiation`` with
+    repeats; ``readings`` holds ``plant_id, date, energy_produced``.
+    """
+    return rollup_from_sums(registry, period_sums(readings, grain), broadcast_rows)
+
+
 def daily_production(
     plant_minute: DataFrame, plant_hour: DataFrame, readings: DataFrame
 ) -> DataFrame:

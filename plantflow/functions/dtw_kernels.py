@@ -2,77 +2,53 @@
 
 The recurrence, 1-based: ``D(0,0) = 0``, the rest of row and column 0 is
 infinite, and ``D(i,j) = (a_i - b_j)^2 + min(D(i-1,j-1), D(i-1,j), D(i,j-1))``;
-the distance is ``sqrt(D(n,m))``. Cells on one anti-diagonal ``i + j = d``
-depend only on the two previous diagonals, so each diagonal is computed for
-a whole batch of pairs in one NumPy step.
+the distance is ``sqrt(D(n,m))``.
 
+Cells on one anti-diagonal ``d = i + j`` depend only on the two previous
+diagonals, so each diagonal is computed for a whole batch of pairs in one
+NumPy step. Diagonals are stored indexed by ``i``, and ``b`` is read
+reversed, so every step works on contiguous slices:
+
+* ``D(i-1, j-1)`` is entry ``i-1`` of diagonal ``d-2``;
+* ``D(i-1, j)`` and ``D(i, j-1)`` are entries ``i-1`` and ``i`` of diagonal ``d-1``.
+
+Distances keep only two diagonals per pair; warping paths keep them all.
 These functions run inside Spark tasks (``mapInPandas``); batches are cut
-so that a cost matrix stays within a cell budget.
+so that the arrays of one batch stay within a cell budget.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
-# Cells of accumulated-cost matrices held at once by one task (8 bytes each).
-CELL_BUDGET = 2_000_000
+# Float64 cells held at once by one batch (8 bytes each).
+CELL_BUDGET = 4_000_000
 
 
-def pad(series: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Stack series of different lengths into a zero-padded matrix and their lengths."""
-    lengths = np.array([len(s) for s in series], dtype=np.int64)
-    width = int(lengths.max()) if len(series) else 0
+def pad(series: Sequence[np.ndarray]) -> np.ndarray:
+    """Stack series of different lengths into a zero-padded matrix."""
+    width = max((len(s) for s in series), default=1)
     out = np.zeros((len(series), max(width, 1)), dtype=np.float64)
     for k, s in enumerate(series):
         out[k, : len(s)] = s
-    return out, lengths
-
+    return out
 
-def cost_matrices(
-    a: np.ndarray, b: np.ndarray, window: np.ndarray | None = None
-) -> np.ndarray:
-    """Accumulated-cost matrices ``D`` of shape (pairs, N+1, M+1) for padded ``a`` and ``b``.
 
-    ``window``, if given, holds per pair the largest allowed ``|i - j|``; cells
-    outside it stay infinite. Cells beyond a pair's own lengths hold values
-    that are never read for that pair.
-    """
-    pairs, n = a.shape
-    m = b.shape[1]
-    d_mat = np.full((pairs, n + 1, m + 1), np.inf)
-    d_mat[:, 0, 0] = 0.0
-    widest = None if window is None else int(window.max())
-    for d in range(2, n + m + 1):
-        lo, hi = max(1, d - m), min(n, d - 1)
-        if widest is not None:
-            lo, hi = max(lo, (d - widest + 1) // 2), min(hi, (d + widest) // 2)
-        if lo > hi:
-            continue
-        i = np.arange(lo, hi + 1)
-        j = d - i
-        step = (a[:, i - 1] - b[:, j - 1]) ** 2
-        best = np.minimum(np.minimum(d_mat[:, i - 1, j - 1], d_mat[:, i - 1, j]), d_mat[:, i, j - 1])
-        val = step + best
-        if window is not None:
-            val = np.where(np.abs(i - j)[None, :] > window[:, None], np.inf, val)
-        d_mat[:, i, j] = val
-    return d_mat
-
-
-def _chunks(lengths_a: np.ndarray, lengths_b: np.ndarray, budget: int) -> Iterator[np.ndarray]:
-    """Index groups of pairs, sorted by size, each within the cell budget."""
-    order = np.lexsort((lengths_b, lengths_a))
+def _chunks(
+    la: np.ndarray, lb: np.ndarray, cells: Callable[[int, int], int], budget: int
+) -> Iterator[np.ndarray]:
+    """Index groups of pairs, sorted by length, each within the cell budget."""
+    order = np.lexsort((lb, la))
     start = 0
     while start < len(order):
-        max_a = lengths_a[order[start]]
-        max_b = lengths_b[order[start]]
+        max_a, max_b = la[order[start]], lb[order[start]]
         stop = start + 1
         while stop < len(order):
-            na = max(max_a, lengths_a[order[stop]])
-            nb = max(max_b, lengths_b[order[stop]])
-            if (stop + 1 - start) * (na + 1) * (nb + 1) > budget:
+            na = max(max_a, la[order[stop]])
+            nb = max(max_b, lb[order[stop]])
+            if (stop + 1 - start) * cells(int(na), int(nb)) > budget:
                 break
             max_a, max_b = na, nb
             stop += 1
@@ -80,6 +56,50 @@ def _chunks(lengths_a: np.ndarray, lengths_b: np.ndarray, budget: int) -> Iterat
         start = stop
 
 
+def _bounds(d: int, n: int, m: int, widest: int | None) -> tuple[int, int]:
+    lo, hi = max(1, d - m), min(n, d - 1)
+    if widest is not None:
+        lo, hi = max(lo, (d - widest + 1) // 2), min(hi, (d + widest) // 2)
+    return lo, hi
+
+
+def _cells(a, b_rev, m, d, lo, hi, diag2, diag1, window):
+    """Accumulated costs of cells ``i = lo..hi`` on diagonal ``d``."""
+    val = np.subtract(a[:, lo - 1 : hi], b_rev[:, m - d + lo : m - d + hi + 1])
+    np.multiply(val, val, out=val)
+    best = np.minimum(diag2[:, lo - 1 : hi], diag1[:, lo - 1 : hi])
+    np.minimum(best, diag1[:, lo : hi + 1], out=best)
+    val += best
+    if window is not None:
+        offset = np.abs(2 * np.arange(lo, hi + 1) - d)
+        val = np.where(offset[None, :] > window[:, None], np.inf, val)
+    return val
+
+
+def _end_costs(a, b, la, lb, window):
+    pairs, n = a.shape
+    m = b.shape[1]
+    b_rev = np.ascontiguousarray(b[:, ::-1])
+    rows = np.arange(pairs)
+    out = np.full(pairs, np.inf)
+    diag2 = np.full((pairs, n + 1), np.inf)
+    diag2[:, 0] = 0.0
+    diag1 = np.full((pairs, n + 1), np.inf)
+    cur = np.empty((pairs, n + 1))
+    ends = la + lb
+    widest = None if window is None else int(window.max())
+    for d in range(2, n + m + 1):
+        cur.fill(np.inf)
+        lo, hi = _bounds(d, n, m, widest)
+        if lo <= hi:
+            cur[:, lo : hi + 1] = _cells(a, b_rev, m, d, lo, hi, diag2, diag1, window)
+        done = ends == d
+        if done.any():
+            out[done] = cur[rows[done], la[done]]
+        diag2, diag1, cur = diag1, cur, diag2
+    return out
+
+
 def squared_distances(
     a_list: Sequence[np.ndarray],
     b_list: Sequence[np.ndarray],
@@ -93,14 +113,11 @@ def squared_distances(
     la = np.array([len(s) for s in a_list], dtype=np.int64)
     lb = np.array([len(s) for s in b_list], dtype=np.int64)
     out = np.empty(len(a_list))
-    for idx in _chunks(la, lb, budget):
-        a, _ = pad([a_list[k] for k in idx])
-        b, _ = pad([b_list[k] for k in idx])
-        a = a[:, : la[idx].max()]
-        b = b[:, : lb[idx].max()]
+    for idx in _chunks(la, lb, lambda n, m: 3 * (n + 1) + n + m, budget):
+        a = pad([a_list[k] for k in idx])[:, : la[idx].max()]
+        b = pad([b_list[k] for k in idx])[:, : lb[idx].max()]
         window = None if band is None else band + np.abs(la[idx] - lb[idx])
-        d_mat = cost_matrices(a, b, window)
-        out[idx] = d_mat[np.arange(len(idx)), la[idx], lb[idx]]
+        out[idx] = _end_costs(a, b, la[idx], lb[idx], window)
     return out
 
 
@@ -117,6 +134,19 @@ def distances_to_centres(
     return np.sqrt(out)
 
 
+def _all_diagonals(a, b):
+    pairs, n = a.shape
+    m = b.shape[1]
+    b_rev = np.ascontiguousarray(b[:, ::-1])
+    diags = np.full((pairs, n + m + 1, n + 1), np.inf)
+    diags[:, 0, 0] = 0.0
+    for d in range(2, n + m + 1):
+        lo, hi = _bounds(d, n, m, None)
+        if lo <= hi:
+            diags[:, d, lo : hi + 1] = _cells(a, b_rev, m, d, lo, hi, diags[:, d - 2], diags[:, d - 1], None)
+    return diags
+
+
 def alignment_sums(
     centre_list: Sequence[np.ndarray],
     member_list: Sequence[np.ndarray],
@@ -134,18 +164,16 @@ def alignment_sums(
     sums: list[np.ndarray] = [np.empty(0)] * len(centre_list)
     counts: list[np.ndarray] = [np.empty(0, dtype=np.int64)] * len(centre_list)
     sq = np.empty(len(centre_list))
-    for idx in _chunks(la, lb, budget):
-        a, _ = pad([centre_list[k] for k in idx])
-        b, _ = pad([member_list[k] for k in idx])
-        a = a[:, : la[idx].max()]
-        b = b[:, : lb[idx].max()]
-        d_mat = cost_matrices(a, b)
+    for idx in _chunks(la, lb, lambda n, m: (n + 1) * (n + m + 1), budget):
+        a = pad([centre_list[k] for k in idx])[:, : la[idx].max()]
+        b = pad([member_list[k] for k in idx])[:, : lb[idx].max()]
+        diags = _all_diagonals(a, b)
         rows = np.arange(len(idx))
-        sq[idx] = d_mat[rows, la[idx], lb[idx]]
-        s_acc = np.zeros(a.shape)
-        c_acc = np.zeros(a.shape, dtype=np.int64)
         i = la[idx].copy()
         j = lb[idx].copy()
+        sq[idx] = diags[rows, i + j, i]
+        s_acc = np.zeros(a.shape)
+        c_acc = np.zeros(a.shape, dtype=np.int64)
         active = np.ones(len(idx), dtype=bool)
         while active.any():
             r = rows[active]
@@ -153,7 +181,8 @@ def alignment_sums(
             s_acc[r, ii - 1] += b[r, jj - 1]
             c_acc[r, ii - 1] += 1
             finished = (ii == 1) & (jj == 1)
-            cand = np.stack([d_mat[r, ii - 1, jj - 1], d_mat[r, ii - 1, jj], d_mat[r, ii, jj - 1]])
+            d = ii + jj
+            cand = np.stack([diags[r, d - 2, ii - 1], diags[r, d - 1, ii - 1], diags[r, d - 1, ii]])
             move = np.argmin(cand, axis=0)
             i[r] = ii - (move != 2)
             j[r] = jj - (move != 1)

@@ -55,16 +55,25 @@ def period_sums(readings: DataFrame, grain: str = "day") -> DataFrame:
     )
 
 
-def rollup_from_sums(
+def reporting_rollup(
     registry: DataFrame, sums: DataFrame, broadcast_rows: int = BROADCAST_ROWS
 ) -> DataFrame:
-    """Gold rows from per-``(plant_id, date)`` energy sums and the registry."""
+    """Gold rows of plants that sent readings: sums joined to the registry and summed per gold key."""
     reg = registry.select(*REGISTRY_COLUMNS)
-    matched = (
+    return (
         sums.join(bounded_broadcast(reg, broadcast_rows), "plant_id", "inner")
         .groupBy("country", "date", "average_irradiation", "plant_id")
         .agg(F.sum("energy_produced").alias("energy_produced"))
+        .select(*GOLD_COLUMNS)
     )
+
+
+def rollup_from_sums(
+    registry: DataFrame, sums: DataFrame, broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
+    """Gold rows from per-``(plant_id, date)`` energy sums and the registry."""
+    reg = registry.select(*REGISTRY_COLUMNS)
+    matched = reporting_rollup(reg, sums, broadcast_rows)
     reporting = sums.select("plant_id").distinct()
     silent = (
         reg.join(reporting, "plant_id", "left_anti")
@@ -77,7 +86,7 @@ def rollup_from_sums(
             F.lit(None).cast(sums.schema["energy_produced"].dataType).alias("energy_produced"),
         )
     )
-    return matched.select(*GOLD_COLUMNS).unionByName(silent)
+    return matched.unionByName(silent)
 
 
 def rollup(

@@ -8,9 +8,12 @@ checkpoint folder (see ``plantflow.sources.shared_root``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from plantflow.operators import rollup
+from plantflow.operators import incremental, rollup
 from plantflow.sources import (
     read_plant_hour,
     read_plant_minute,
@@ -67,3 +70,43 @@ def enrich_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{run_folder(spark, 'enrich_readings')}/enriched"
     write_table(rollup.enrich_readings(*load_inputs(spark, data_dir)), path)
     return spark.read.parquet(path)
+
+
+# First run of the incremental job sees readings received before this instant.
+INCREMENTAL_CUTOFF = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+
+# Days recomputed by the backfill job, UTC, inclusive.
+BACKFILL_FIRST_DAY = dt.date(2024, 4, 1)
+BACKFILL_LAST_DAY = dt.date(2024, 4, 7)
+
+
+def daily_production_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold kept current by merges: a first run before the cutoff, then two merges."""
+    minute, hour, readings = load_inputs(spark, data_dir)
+    registry = rollup.plant_registry(minute, hour)
+    path = f"{run_folder(spark, 'daily_production_incremental')}/gold"
+    incremental.initial_load(spark, path, registry, readings, INCREMENTAL_CUTOFF)
+    incremental.merge_new_readings(spark, path, registry, readings)
+    incremental.merge_new_readings(spark, path, registry, readings)
+    return incremental.read_gold(spark, path)
+
+
+def backfill_gold_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store day-partitioned gold, recompute one week, and return that week as stored."""
+    minute, hour, readings = load_inputs(spark, data_dir)
+    registry = rollup.plant_registry(minute, hour)
+    path = f"{run_folder(spark, 'backfill_gold_days')}/gold"
+    incremental.store_gold(rollup.rollup(registry, readings), path)
+    incremental.backfill_days(spark, path, registry, readings, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
+    incremental.backfill_days(spark, path, registry, readings, BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
+    stored = spark.read.parquet(path)
+    week = stored.where(F.col("day").between(F.lit(BACKFILL_FIRST_DAY), F.lit(BACKFILL_LAST_DAY)))
+    return week.select(*rollup.GOLD_COLUMNS)
+
+
+# Reference SQL of the backfilled week of gold, for DuckDB.
+BACKFILL_GOLD_DAYS_SQL = (
+    "SELECT * FROM ("
+    + rollup.DAILY_PRODUCTION_SQL
+    + ") WHERE date >= TIMESTAMPTZ '2024-04-01 00:00:00+00' AND date < TIMESTAMPTZ '2024-04-08 00:00:00+00'"
+)

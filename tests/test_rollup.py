@@ -100,3 +100,51 @@ def test_missing_column_fails_clearly(spark, scratch_dir):
 def test_gold_plan_shuffles_once(spark, sf001):
     plan = rollup_jobs.gold_table(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def _partition_files(path):
+    import glob
+    import os
+
+    return {f: os.path.getmtime(f) for f in glob.glob(f"{path}/day=*/*.parquet")}
+
+
+def test_incremental_merge_equals_full_rollup(spark, odd_dir, duck, scratch_dir):
+    from plantflow.operators import incremental
+
+    minute, hour, readings = rollup_jobs.load_inputs(spark, odd_dir)
+    registry = rollup.plant_registry(minute, hour)
+    path = f"{scratch_dir}/gold"
+    incremental.initial_load(spark, path, registry, readings, rollup_jobs.INCREMENTAL_CUTOFF)
+    before = _partition_files(path)
+    touched = incremental.merge_new_readings(spark, path, registry, readings)
+    assert touched > 0
+    after = _partition_files(path)
+    untouched = [f for f in before if f in after and after[f] == before[f]]
+    assert untouched, "some day partitions should be left as they were"
+    assert_same_rows(incremental.read_gold(spark, path), duck, odd_dir, rollup.DAILY_PRODUCTION_SQL)
+    again = _partition_files(path)
+    assert incremental.merge_new_readings(spark, path, registry, readings) == 0
+    assert _partition_files(path) == again
+
+
+def test_incremental_job_matches_sql(spark, sf001, duck):
+    assert_same_rows(rollup_jobs.daily_production_incremental_job(spark, sf001), duck, sf001, rollup.DAILY_PRODUCTION_SQL)
+
+
+def test_backfill_replaces_only_its_week(spark, odd_dir, duck, scratch_dir):
+    from plantflow.operators import incremental
+
+    minute, hour, readings = rollup_jobs.load_inputs(spark, odd_dir)
+    registry = rollup.plant_registry(minute, hour)
+    path = f"{scratch_dir}/gold"
+    incremental.store_gold(rollup.rollup(registry, readings), path)
+    before = _partition_files(path)
+    incremental.backfill_days(spark, path, registry, readings, rollup_jobs.BACKFILL_FIRST_DAY, rollup_jobs.BACKFILL_LAST_DAY)
+    after = _partition_files(path)
+    week = {f"day=2024-04-0{d}" for d in range(1, 8)}
+    for f, t in before.items():
+        if not any(w in f for w in week):
+            assert after.get(f) == t
+    assert_same_rows(rollup_jobs.backfill_gold_days_job(spark, odd_dir), duck, odd_dir, rollup_jobs.BACKFILL_GOLD_DAYS_SQL)
+    assert_same_rows(incremental.read_gold(spark, path), duck, odd_dir, rollup.DAILY_PRODUCTION_SQL)

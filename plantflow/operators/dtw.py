@@ -209,3 +209,80 @@ def collect_update(merged: DataFrame, centres: Sequence) -> tuple[list[np.ndarra
     n = int(members.sum())
     msd = total_sq / n if n else float("nan")
     return new, msd, members
+
+
+def _group_alignment(members: DataFrame, centres: dict, group_col: str, id_col: str) -> DataFrame:
+    """Align each member to its group's centre: ``(group, sqdist, sums, counts)`` per member."""
+    ship_package(members.sparkSession)
+    cents = {g: np.asarray(c, dtype=np.float64) for g, c in centres.items()}
+    group_type = members.schema[group_col].dataType.simpleString()
+
+    def run(batches):
+        import pandas as pd
+
+        from plantflow.functions.dtw_kernels import alignment_sums
+
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            vals = [np.asarray(v, dtype=np.float64) for v in pdf["values"]]
+            sums, counts, sq = alignment_sums([cents[g] for g in pdf[group_col]], vals)
+            yield pd.DataFrame({group_col: pdf[group_col].to_numpy(), "sqdist": sq, "sums": sums, "counts": counts})
+
+    schema = f"{group_col} {group_type}, sqdist DOUBLE, sums ARRAY<DOUBLE>, counts ARRAY<BIGINT>"
+    return members.select(group_col, id_col, "values").mapInPandas(run, schema)
+
+
+def group_barycentres(
+    members: DataFrame,
+    initial: dict,
+    group_col: str,
+    id_col: str = "plant_id",
+    max_steps: int = 10,
+    rel_tol: float = 1e-6,
+) -> dict:
+    """Refine one centre per group by barycentre steps over all of the group's members.
+
+    ``initial`` maps each group to its starting centre. Each step aligns every
+    member to its group's centre and averages the aligned values (one Spark
+    job; only the centres reach the driver). A group stops when its inertia
+    (mean squared DTW distance to the centre) falls by less than ``rel_tol``
+    of its previous value, or after ``max_steps`` steps. Returns
+    ``{group: (centre, inertia)}`` for the final centres.
+    """
+    centres = {g: np.asarray(c, dtype=np.float64) for g, c in initial.items()}
+    previous: dict = {}
+    final: dict = {}
+    for step in range(max_steps + 1):
+        active = [g for g in centres if g not in final]
+        if not active:
+            break
+        part = members.where(F.col(group_col).isin(active))
+        entries = F.concat(
+            F.array(F.struct(F.col("sqdist").alias("sums"), F.lit(1).cast("bigint").alias("counts"))),
+            F.arrays_zip("sums", "counts"),
+        )
+        merged = (
+            _group_alignment(part, {g: centres[g] for g in active}, group_col, id_col)
+            .select(group_col, F.posexplode(entries).alias("_p", "_e"))
+            .groupBy(group_col, (F.col("_p") - 1).cast("int").alias("pos"))
+            .agg(F.sum(F.col("_e.sums").cast(EXACT_SUM)).alias("total"), F.sum("_e.counts").alias("n"))
+        )
+        limit = len(active) * (max(len(centres[g]) for g in active) + 1)
+        rows = collect_bounded(merged, "group barycentres", limit)
+        proposal = {g: centres[g].copy() for g in active}
+        inertia = {}
+        for r in rows:
+            g = r[group_col]
+            if r["pos"] < 0:
+                inertia[g] = float(r["total"]) / r["n"]
+            else:
+                proposal[g][r["pos"]] = float(r["total"]) / r["n"]
+        for g in active:
+            cur = inertia.get(g, 0.0)
+            if step > 0 and (previous[g] - cur < rel_tol * previous[g] or step == max_steps):
+                final[g] = (centres[g], cur)
+                continue
+            previous[g] = cur
+            centres[g] = proposal[g]
+    return final

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantflow.operators import dtw, kmeans, series
+from plantflow.functions.sizing import collect_bounded
+from plantflow.operators import dtw, kmeans, pairwise, series
 from plantflow.plans.rollup_jobs import gold_table, load_inputs
-from plantflow.operators.rollup import daily_production
+from plantflow.operators.rollup import daily_production, plant_registry
 from plantflow.sources import read_table, run_folder, schemas, write_table
 
 # The plant that sends the most readings in the project's data.
@@ -148,3 +149,40 @@ def choose_cluster_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
         model = kmeans.DTWKMeans(k=k, seed=SEED).fit(s)
         rows.append((k, float(model.objective), model.n_iter))
     return spark.createDataFrame(rows, "k INT, mean_squared_distance DOUBLE, n_iter INT")
+
+
+def country_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(country, plant_id, values)``: each plant with a series, once per distinct country it is listed in."""
+    minute, hour, readings = load_inputs(spark, data_dir)
+    gold = daily_production(minute, hour, readings)
+    s = series.plant_daily_series(gold)
+    countries = (
+        plant_registry(minute, hour).where(F.col("country").isNotNull()).select("plant_id", "country").distinct()
+    )
+    return countries.join(s.select("plant_id", "values"), "plant_id").select("country", "plant_id", "values")
+
+
+def dtw_nearest_plant_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pairwise.nearest_other(daily_series(spark, data_dir))
+
+
+def dtw_country_medoid_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pairwise.group_medoids(country_members(spark, data_dir), "country")
+
+
+def country_mean_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: the DTW barycentre refined from the medoid's series, with its inertia."""
+    members = country_members(spark, data_dir).checkpoint()
+    medoids = pairwise.group_medoids(members, "country")
+    chosen = medoids.select(F.col("country").alias("_c"), F.col("medoid_plant_id").alias("_m"))
+    starts = chosen.join(
+        members, (F.col("_c") == F.col("country")) & (F.col("_m") == F.col("plant_id"))
+    ).select("country", "values")
+    initial = {r[0]: r[1] for r in collect_bounded(starts, "country medoids")}
+    final = dtw.group_barycentres(members, initial, "country")
+    rows = [
+        (g, pos, float(v), float(inertia))
+        for g, (centre, inertia) in sorted(final.items())
+        for pos, v in enumerate(centre)
+    ]
+    return spark.createDataFrame(rows, "country STRING, pos INT, value DOUBLE, inertia DOUBLE")

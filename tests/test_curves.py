@@ -174,3 +174,59 @@ def test_cluster_plants_keeps_every_gold_row(spark, odd_dir):
     with_series = series.plant_daily_series(gold).select("plant_id")
     unlabelled = pred.where("label IS NULL").select("plant_id").distinct().join(with_series, "plant_id")
     assert unlabelled.count() == 0
+
+
+def _all_series(spark, folder):
+    return {r.plant_id: np.array(r["values"]) for r in curve_jobs.daily_series(spark, folder).collect()}
+
+
+def test_nearest_plant_against_brute_force(spark, odd_dir):
+    from plantflow.functions.dtw_kernels import squared_distances
+    from plantflow.operators import pairwise
+
+    s = _all_series(spark, odd_dir)
+    got = {r.plant_id: r for r in pairwise.nearest_other(curve_jobs.daily_series(spark, odd_dir), block_size=16).collect()}
+    assert got.keys() == s.keys()
+    ids = sorted(s)
+    for p in ids:
+        others = [q for q in ids if q != p]
+        sq = squared_distances([s[p]] * len(others), [s[q] for q in others])
+        best_sq, best_id = min(zip(sq, others))
+        assert got[p].nearest_plant_id == best_id
+        assert got[p].distance == pytest.approx(best_sq**0.5)
+
+
+def test_country_medoid_and_mean_curve(spark, odd_dir):
+    from plantflow.functions.dtw_kernels import squared_distances
+    from plantflow.operators import pairwise
+
+    members = curve_jobs.country_members(spark, odd_dir).collect()
+    by_country = {}
+    for r in members:
+        by_country.setdefault(r.country, {})[r.plant_id] = np.array(r["values"])
+    small_blocks = pairwise.group_medoids(curve_jobs.country_members(spark, odd_dir), "country", block_size=4)
+    medoids = {r.country: r for r in small_blocks.collect()}
+    assert medoids.keys() == by_country.keys()
+    for country, plants in by_country.items():
+        ids = sorted(plants)
+        cost = {}
+        for p in ids:
+            others = [q for q in ids if q != p]
+            cost[p] = float(squared_distances([plants[p]] * len(others), [plants[q] for q in others]).sum()) if others else 0.0
+        best = min(ids, key=lambda p: (cost[p], p))
+        assert medoids[country].medoid_plant_id == best
+        assert medoids[country].n_plants == len(ids)
+        assert medoids[country].cost == pytest.approx(cost[best], rel=1e-9)
+    curves = {}
+    for r in curve_jobs.country_mean_curve_job(spark, odd_dir).collect():
+        curves.setdefault(r.country, []).append(r)
+    for country, rows in curves.items():
+        rows.sort(key=lambda r: r.pos)
+        centre = np.array([r.value for r in rows])
+        plants = by_country[country]
+        assert len(centre) == len(plants[medoids[country].medoid_plant_id])
+        sq = squared_distances([centre] * len(plants), list(plants.values()))
+        assert rows[0].inertia == pytest.approx(float(sq.mean()), rel=1e-6, abs=1e-9)
+        start = plants[medoids[country].medoid_plant_id]
+        start_inertia = float(squared_distances([start] * len(plants), list(plants.values())).mean())
+        assert rows[0].inertia <= start_inertia * (1 + 1e-9) + 1e-9

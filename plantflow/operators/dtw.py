@@ -85,7 +85,7 @@ def dtw_distances(
     """
     ids = [r[0] for r in references]
     dist = dtw_to_centres(series, [r[1] for r in references], band, id_col)
-    ref_ids = F.array(*[F.lit(i) for i in ids])
+    ref_ids = F.array(*[F.lit(i).cast(_id_type(series, id_col)) for i in ids])
     return dist.select(id_col, F.posexplode("distances").alias("_pos", "distance")).select(
         id_col,
         F.element_at(ref_ids, F.col("_pos") + 1).alias(ref_col),

@@ -11,6 +11,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -115,6 +117,51 @@ class KernelSVM:
         return votes
 
 
+def kernel_vector_winners(model: KernelSVM):
+    """Pandas UDF: for an ``ARRAY<ARRAY<DOUBLE>>`` column, the 0-based winning class of each vector.
+
+    Used for nested request vectors, where a column expression would run
+    inside ``transform`` (outside generated code) once per support vector.
+    Here each Arrow batch is stacked into one matrix and the pairwise
+    decisions of all its vectors are computed with NumPy at once. Votes and
+    ties follow ``KernelSVM.votes``: a pair's first class wins when its
+    decision value is positive, and equal votes go to the earlier class.
+    """
+    index = {c: k for k, c in enumerate(model.class_ids)}
+    terms = []
+    for a, b, intercept, gamma in model.pairs:
+        svs = model.supports[(a, b)]
+        sv_x = np.array([f for f, _ in svs], dtype=np.float64).reshape(-1, model.width)
+        coef = np.array([c for _, c in svs], dtype=np.float64)
+        terms.append((index[a], index[b], intercept, gamma, sv_x, coef))
+    n_classes = len(model.class_ids)
+
+    @F.pandas_udf("array<int>")
+    def winners(vectors: pd.Series) -> pd.Series:
+        lengths = np.array([0 if v is None else len(v) for v in vectors])
+        out = [None] * len(vectors)
+        if lengths.sum() == 0:
+            return pd.Series([None if v is None else [] for v in vectors])
+        x = np.array([list(row) for v in vectors if v is not None for row in v], dtype=np.float64)
+        votes = np.zeros((len(x), n_classes), dtype=np.int64)
+        x_sq = np.einsum("ij,ij->i", x, x)
+        for ia, ib, intercept, gamma, sv_x, coef in terms:
+            d = np.maximum(x_sq[:, None] + np.einsum("ij,ij->i", sv_x, sv_x)[None, :] - 2 * x @ sv_x.T, 0.0)
+            f = intercept + np.exp(-gamma * d) @ coef
+            votes[:, ia] += f > 0
+            votes[:, ib] += f <= 0
+        best = np.argmax(votes, axis=1).astype(np.int32)
+        start = 0
+        for i, v in enumerate(vectors):
+            if v is None:
+                continue
+            out[i] = best[start : start + len(v)].tolist()
+            start += len(v)
+        return pd.Series(out)
+
+    return winners
+
+
 def first_max_index(arr: Column) -> Column:
     """0-based position of the first largest value of an array; earlier positions win ties."""
     return (F.array_position(arr, F.array_max(arr)) - 1).cast("int")

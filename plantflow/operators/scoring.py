@@ -19,6 +19,7 @@ from plantflow.functions.models import (
     array_features,
     column_features,
     first_max_index,
+    kernel_vector_winners,
     pick,
 )
 from plantflow.functions.requests import parse_body
@@ -116,6 +117,17 @@ def _predictions(model: Model, vectors: Column) -> Column:
     Class values are computed once per vector in a first ``transform`` and
     the winner read off them in a second.
     """
+    if isinstance(model, KernelSVM):
+        winners = kernel_vector_winners(model)(vectors)
+        return F.zip_with(
+            vectors,
+            winners,
+            lambda x, idx: F.struct(
+                x.alias("input_data"),
+                pick(model.class_ids, idx).alias("class_predicted"),
+                pick(model.class_names, idx).alias("label_predicted"),
+            ),
+        )
     scored = F.transform(
         vectors, lambda v: F.struct(v.alias("x"), class_values(model, array_features(v)).alias("s"))
     )
@@ -135,7 +147,7 @@ def responses(parsed: DataFrame, model: Model) -> DataFrame:
     """``(request_id, statusCode, body)`` from parsed requests."""
     vectors = F.col("_p.vectors")
     ok = F.col("_p.error").isNull()
-    answer = F.to_json(F.struct(_predictions(model, vectors).alias("predictions")))
+    answer = F.to_json(F.struct(_predictions(model, F.when(ok, vectors)).alias("predictions")))
     failure = F.to_json(F.struct(F.col("_p.error").alias("error")))
     return parsed.select(
         "request_id",

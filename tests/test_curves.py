@@ -148,6 +148,7 @@ def test_too_few_distinct_series_fails_clearly(spark):
 
 def test_series_order_ties_and_odd_rows(spark):
     utc = dt.timezone.utc
+    # Gold rows made up for the test: equal dates, nulls and non-finite energies.
     gold = spark.createDataFrame(
         [
             ("FR", dt.datetime(2024, 1, 2, tzinfo=utc), 4.0, 1, 3.0),

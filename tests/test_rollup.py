@@ -20,6 +20,7 @@ def ts(day, hour=0, minute=0):
 
 @pytest.fixture()
 def small_tables(spark):
+    # Plants and readings made up for the test, small enough to work out gold by hand.
     minute = spark.createDataFrame([(1, "FR", 4.0), (3, "ES", 5.5)], schemas.REGISTRY)
     hour = spark.createDataFrame([(2, "DE", 3.0), (3, "ES", 5.5), (4, "IT", 5.0)], schemas.REGISTRY)
     readings = spark.createDataFrame(

@@ -23,6 +23,7 @@ from plantflow.functions.models import (
     pick,
 )
 from plantflow.functions.requests import parse_body
+from plantflow.functions.shipping import ship_package
 from plantflow.sources.schemas import FEATURE_COLUMNS
 
 Model = LinearModel | KernelSVM
@@ -145,6 +146,8 @@ def _predictions(model: Model, vectors: Column) -> Column:
 
 def responses(parsed: DataFrame, model: Model) -> DataFrame:
     """``(request_id, statusCode, body)`` from parsed requests."""
+    if isinstance(model, KernelSVM):
+        ship_package(parsed.sparkSession)
     vectors = F.col("_p.vectors")
     ok = F.col("_p.error").isNull()
     answer = F.to_json(F.struct(_predictions(model, F.when(ok, vectors)).alias("predictions")))

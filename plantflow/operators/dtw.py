@@ -144,6 +144,50 @@ def assign_and_align(series: DataFrame, centres: Sequence, id_col: str = "plant_
     return series.select(id_col, "values").mapInPandas(run, schema)
 
 
+def assign_and_align_many(series: DataFrame, centre_sets: dict, id_col: str = "plant_id") -> DataFrame:
+    """``assign_and_align`` for several centre sets in one pass: the same rows plus a ``model`` column.
+
+    ``centre_sets`` maps a model number to its centres. Each task reads its
+    series once and aligns them to every model, so fitting several k-means
+    models together costs one Spark job per round, not one per model.
+    """
+    ship_package(series.sparkSession)
+    sets = {int(m): _as_arrays(c) for m, c in centre_sets.items()}
+
+    def run(batches):
+        import pandas as pd
+
+        from plantflow.functions.dtw_kernels import alignment_sums, distances_to_centres
+
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            vals = [np.asarray(v, dtype=np.float64) for v in pdf["values"]]
+            frames = []
+            for m, cents in sets.items():
+                label = np.argmin(distances_to_centres(vals, cents), axis=1)
+                sums, counts, sq = alignment_sums([cents[c] for c in label], vals)
+                frames.append(
+                    pd.DataFrame(
+                        {
+                            "model": np.full(len(vals), m, dtype=np.int32),
+                            id_col: pdf[id_col].to_numpy(),
+                            "label": label.astype(np.int32),
+                            "sqdist": sq,
+                            "sums": sums,
+                            "counts": counts,
+                        }
+                    )
+                )
+            yield pd.concat(frames, ignore_index=True)
+
+    schema = (
+        f"model INT, {id_col} {_id_type(series, id_col)}, label INT, sqdist DOUBLE, "
+        "sums ARRAY<DOUBLE>, counts ARRAY<BIGINT>"
+    )
+    return series.select(id_col, "values").mapInPandas(run, schema)
+
+
 def merged_alignment(aligned: DataFrame) -> DataFrame:
     """``(label, pos, total, n)`` merged over members; ``pos = -1`` carries the squared distances.
 
@@ -154,9 +198,10 @@ def merged_alignment(aligned: DataFrame) -> DataFrame:
         F.array(F.struct(F.col("sqdist").alias("sums"), F.lit(1).cast("bigint").alias("counts"))),
         F.arrays_zip("sums", "counts"),
     )
+    keys = [c for c in ("model",) if c in aligned.columns]
     return (
-        aligned.select("label", F.posexplode(entries).alias("_p", "_e"))
-        .groupBy("label", (F.col("_p") - 1).cast("int").alias("pos"))
+        aligned.select(*keys, "label", F.posexplode(entries).alias("_p", "_e"))
+        .groupBy(*keys, "label", (F.col("_p") - 1).cast("int").alias("pos"))
         .agg(
             F.sum(F.col("_e.sums").cast(EXACT_SUM)).alias("total"),
             F.sum("_e.counts").alias("n"),
@@ -194,9 +239,14 @@ def collect_update(merged: DataFrame, centres: Sequence) -> tuple[list[np.ndarra
     The merged table has at most ``k * (longest centre + 1)`` rows.
     """
     cents = _as_arrays(centres)
+    limit = len(cents) * (max(len(c) for c in cents) + 1)
+    return update_from_rows(collect_bounded(merged, "merged alignment", limit), cents)
+
+
+def update_from_rows(rows: list, centres: Sequence) -> tuple[list[np.ndarray], float, np.ndarray]:
+    """``collect_update`` on merged-alignment rows already on the driver."""
+    cents = _as_arrays(centres)
     k = len(cents)
-    limit = k * (max(len(c) for c in cents) + 1)
-    rows = collect_bounded(merged, "merged alignment", limit)
     new = [c.copy() for c in cents]
     members = np.zeros(k, dtype=np.int64)
     total_sq = 0.0

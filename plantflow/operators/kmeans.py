@@ -24,6 +24,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantflow.functions.sizing import collect_bounded
 from plantflow.operators import dtw
 from plantflow.sources.tables import shared_root
 
@@ -129,33 +130,74 @@ class DTWKMeans:
             history.append(msd)
             if len(history) > 1 and abs(history[-2] - history[-1]) < self.tol:
                 break
-        final = dtw.assign_to_centres(data, centres, self.id_col)
-        stats = (
-            final.groupBy("label")
-            .agg(
-                F.min(self.id_col).alias("_least"),
-                F.sum(F.pow("distance", 2).cast(dtw.EXACT_SUM)).alias("_sq"),
-                F.count(F.lit(1)).alias("_n"),
-            )
-            .collect()
-        )
-        least = {r["label"]: r["_least"] for r in stats}
-        filled = sorted(least, key=lambda lab: least[lab])
-        order = filled + [lab for lab in range(len(centres)) if lab not in least]
-        relabel = [0] * len(centres)
-        for new, old in enumerate(order):
-            relabel[old] = new
-        total_n = sum(r["_n"] for r in stats)
-        objective = sum(float(r["_sq"]) for r in stats) / total_n if total_n else float("nan")
-        return DTWKMeansModel(
-            centres=[centres[old] for old in order],
-            id_col=self.id_col,
-            n_iter=n_iter,
-            objective=objective,
-            history=history,
-            _fit_order=centres,
-            _relabel=relabel,
+        return _finish(data, centres, n_iter, history, self.id_col)
+
+
+def _finish(data: DataFrame, centres: list, n_iter: int, history: list[float], id_col: str) -> DTWKMeansModel:
+    """Assign every series once more to the final centres and number clusters by their least id."""
+    final = dtw.assign_to_centres(data, centres, id_col)
+    stats = (
+        final.groupBy("label")
+        .agg(
+            F.min(id_col).alias("_least"),
+            F.sum(F.pow("distance", 2).cast(dtw.EXACT_SUM)).alias("_sq"),
+            F.count(F.lit(1)).alias("_n"),
         )
+        .collect()
+    )
+    least = {r["label"]: r["_least"] for r in stats}
+    filled = sorted(least, key=lambda lab: least[lab])
+    order = filled + [lab for lab in range(len(centres)) if lab not in least]
+    relabel = [0] * len(centres)
+    for new, old in enumerate(order):
+        relabel[old] = new
+    total_n = sum(r["_n"] for r in stats)
+    objective = sum(float(r["_sq"]) for r in stats) / total_n if total_n else float("nan")
+    return DTWKMeansModel(
+        centres=[centres[old] for old in order],
+        id_col=id_col,
+        n_iter=n_iter,
+        objective=objective,
+        history=history,
+        _fit_order=centres,
+        _relabel=relabel,
+    )
+
+
+def fit_many(
+    series: DataFrame,
+    ks: list[int],
+    seed: int = 0,
+    max_iter: int = 50,
+    tol: float = 1e-6,
+    id_col: str = "plant_id",
+) -> dict[int, DTWKMeansModel]:
+    """``DTWKMeans(k=k, seed=seed).fit(series)`` for every ``k`` in ``ks``, in shared rounds.
+
+    k-means++ seeds for ``k`` are the first ``k`` seeds for the largest
+    ``k`` (each pick depends only on the picks before it), so one seeding
+    serves all models. Each round is one Spark job that aligns every series
+    to the centres of every model still moving; each model stops by its
+    own rule, and its result equals a separate fit.
+    """
+    shared_root(series.sparkSession)
+    data = series.select(id_col, "values").checkpoint()
+    seeds = [c[1] for c in seed_centres(data, max(ks), seed, id_col)]
+    centres = {k: seeds[:k] for k in ks}
+    history: dict[int, list[float]] = {k: [] for k in ks}
+    active = list(ks)
+    for _ in range(max_iter):
+        if not active:
+            break
+        aligned = dtw.assign_and_align_many(data, {k: centres[k] for k in active}, id_col)
+        limit = sum(k * (max(len(c) for c in centres[k]) + 1) for k in active)
+        rows = collect_bounded(dtw.merged_alignment(aligned), "merged alignment", limit)
+        for k in list(active):
+            centres[k], msd, _ = dtw.update_from_rows([r for r in rows if r["model"] == k], centres[k])
+            history[k].append(msd)
+            if len(history[k]) > 1 and abs(history[k][-2] - history[k][-1]) < tol:
+                active.remove(k)
+    return {k: _finish(data, centres[k], len(history[k]), history[k], id_col) for k in ks}
 
 
 def cluster_gold(gold: DataFrame, model: DTWKMeansModel, series: DataFrame) -> DataFrame:

@@ -142,12 +142,9 @@ def cluster_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def choose_cluster_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean squared DTW distance of the fit for each k from 2 to 6."""
-    s = daily_series(spark, data_dir).checkpoint()
-    rows = []
-    for k in range(2, 7):
-        model = kmeans.DTWKMeans(k=k, seed=SEED).fit(s)
-        rows.append((k, float(model.objective), model.n_iter))
+    """Mean squared DTW distance of the fit for each k from 2 to 6 (all five fitted in shared rounds)."""
+    models = kmeans.fit_many(daily_series(spark, data_dir), list(range(2, 7)), SEED)
+    rows = [(k, float(m.objective), m.n_iter) for k, m in sorted(models.items())]
     return spark.createDataFrame(rows, "k INT, mean_squared_distance DOUBLE, n_iter INT")
 
 

@@ -231,3 +231,13 @@ def test_country_medoid_and_mean_curve(spark, odd_dir):
         start = plants[medoids[country].medoid_plant_id]
         start_inertia = float(squared_distances([start] * len(plants), list(plants.values())).mean())
         assert rows[0].inertia <= start_inertia * (1 + 1e-9) + 1e-9
+
+
+def test_shared_round_fits_equal_separate_fits(spark, sf0001):
+    s = curve_jobs.daily_series(spark, sf0001).checkpoint()
+    many = kmeans.fit_many(s, [2, 3, 4], seed=0)
+    for k in (2, 3, 4):
+        alone = kmeans.DTWKMeans(k=k, seed=0).fit(s)
+        assert many[k].n_iter == alone.n_iter
+        assert many[k].objective == alone.objective
+        assert all(np.array_equal(a, b) for a, b in zip(many[k].centres, alone.centres))

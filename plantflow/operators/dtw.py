@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from plantflow.functions.shipping import ship_package
 from plantflow.functions.sizing import collect_bounded
+from plantflow.operators.series import spread_for_dtw
 
 EXACT_SUM = "decimal(38,10)"
 
@@ -50,10 +51,18 @@ def dtw_to_centres(
     centres: Sequence,
     band: int | None = None,
     id_col: str = "plant_id",
+    spread: bool = True,
 ) -> DataFrame:
-    """``(id, distances)``: the DTW distance of each series to each centre, in centre order."""
+    """``(id, distances)``: the DTW distance of each series to each centre, in centre order.
+
+    With ``spread``, series are first hash-partitioned over the cluster's
+    cores (``spread_for_dtw``); callers whose series are already spread and
+    checkpointed pass ``False``.
+    """
     ship_package(series.sparkSession)
     cents = _as_arrays(centres)
+    if spread:
+        series = spread_for_dtw(series.select(id_col, "values"), id_col)
 
     def run(batches):
         import pandas as pd
@@ -94,10 +103,10 @@ def dtw_distances(
 
 
 def assign_to_centres(
-    series: DataFrame, centres: Sequence, id_col: str = "plant_id"
+    series: DataFrame, centres: Sequence, id_col: str = "plant_id", spread: bool = True
 ) -> DataFrame:
     """``(id, label, distance)``: nearest centre by DTW, equal distances to the smaller label."""
-    dist = dtw_to_centres(series, centres, None, id_col)
+    dist = dtw_to_centres(series, centres, None, id_col, spread)
     d = F.col("distances")
     return dist.select(
         id_col,
@@ -106,7 +115,7 @@ def assign_to_centres(
     )
 
 
-def assign_and_align(series: DataFrame, centres: Sequence, id_col: str = "plant_id") -> DataFrame:
+def assign_and_align(series: DataFrame, centres: Sequence, id_col: str = "plant_id", spread: bool = True) -> DataFrame:
     """Assign each series to its nearest centre and align it along the warping path.
 
     Returns ``(id, label, sqdist, sums, counts)``: ``sqdist`` is the squared
@@ -115,6 +124,8 @@ def assign_and_align(series: DataFrame, centres: Sequence, id_col: str = "plant_
     """
     ship_package(series.sparkSession)
     cents = _as_arrays(centres)
+    if spread:
+        series = spread_for_dtw(series.select(id_col, "values"), id_col)
 
     def run(batches):
         import pandas as pd

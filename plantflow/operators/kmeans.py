@@ -11,9 +11,10 @@ is written here on DataFrames:
 * each round is one Spark job: tasks assign their series to the nearest
   centre and align them to it, one aggregate merges the barycentre sums,
   and only the k centres come back to the driver;
-* the series table is checkpointed to the shared checkpoint folder once,
-  so rounds reread it instead of recomputing gold, and a lost executor
-  costs only a re-read.
+* the series table is hash-partitioned over the cluster's cores and
+  checkpointed to the shared checkpoint folder once, so rounds spread their
+  DTW work over every task and reread the series instead of recomputing
+  gold, and a lost executor costs only a re-read.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from plantflow.functions.sizing import collect_bounded
 from plantflow.operators import dtw
+from plantflow.operators.series import spread_for_dtw
 from plantflow.sources.tables import shared_root
 
 
@@ -39,7 +41,9 @@ def _uniform(seed: int, round_no: int, id_col: str):
     return (F.pmod(h, F.lit(1 << 53)).cast("double") + F.lit(0.5)) / F.lit(scale)
 
 
-def seed_centres(series: DataFrame, k: int = 3, seed: int = 0, id_col: str = "plant_id") -> list[tuple]:
+def seed_centres(
+    series: DataFrame, k: int = 3, seed: int = 0, id_col: str = "plant_id", spread: bool = True
+) -> list[tuple]:
     """k-means++ seeds: ``[(id, values), ...]`` in choice order.
 
     Raises TooFewSeriesError if fewer than ``k`` series lie at non-zero DTW
@@ -51,7 +55,7 @@ def seed_centres(series: DataFrame, k: int = 3, seed: int = 0, id_col: str = "pl
         raise TooFewSeriesError(f"k-means needs {k} series; there are none")
     chosen = [(first[0][0], np.asarray(first[0][1], dtype=np.float64))]
     for round_no in range(1, k):
-        dist = dtw.dtw_to_centres(base, [c[1] for c in chosen], None, id_col)
+        dist = dtw.dtw_to_centres(base, [c[1] for c in chosen], None, id_col, spread)
         d2 = F.pow(F.array_min("distances"), 2)
         pick = (
             dist.where(d2 > 0)
@@ -116,15 +120,15 @@ class DTWKMeans:
     def fit(self, series: DataFrame, initial_centres: list | None = None) -> DTWKMeansModel:
         spark = series.sparkSession
         shared_root(spark)
-        data = series.select(self.id_col, "values").checkpoint()
+        data = spread_for_dtw(series.select(self.id_col, "values"), self.id_col).checkpoint()
         if initial_centres is None:
-            centres = [c[1] for c in seed_centres(data, self.k, self.seed, self.id_col)]
+            centres = [c[1] for c in seed_centres(data, self.k, self.seed, self.id_col, spread=False)]
         else:
             centres = [np.asarray(c, dtype=np.float64) for c in initial_centres]
         history: list[float] = []
         n_iter = 0
         for _ in range(self.max_iter):
-            merged = dtw.merged_alignment(dtw.assign_and_align(data, centres, self.id_col))
+            merged = dtw.merged_alignment(dtw.assign_and_align(data, centres, self.id_col, spread=False))
             centres, msd, _ = dtw.collect_update(merged, centres)
             n_iter += 1
             history.append(msd)
@@ -135,7 +139,7 @@ class DTWKMeans:
 
 def _finish(data: DataFrame, centres: list, n_iter: int, history: list[float], id_col: str) -> DTWKMeansModel:
     """Assign every series once more to the final centres and number clusters by their least id."""
-    final = dtw.assign_to_centres(data, centres, id_col)
+    final = dtw.assign_to_centres(data, centres, id_col, spread=False)
     stats = (
         final.groupBy("label")
         .agg(
@@ -181,8 +185,8 @@ def fit_many(
     own rule, and its result equals a separate fit.
     """
     shared_root(series.sparkSession)
-    data = series.select(id_col, "values").checkpoint()
-    seeds = [c[1] for c in seed_centres(data, max(ks), seed, id_col)]
+    data = spread_for_dtw(series.select(id_col, "values"), id_col).checkpoint()
+    seeds = [c[1] for c in seed_centres(data, max(ks), seed, id_col, spread=False)]
     centres = {k: seeds[:k] for k in ks}
     history: dict[int, list[float]] = {k: [] for k in ks}
     active = list(ks)

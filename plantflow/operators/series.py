@@ -74,3 +74,15 @@ def plant_slice(gold: DataFrame, plant_id, id_col: str = "plant_id") -> DataFram
         gold.where(F.col(id_col) == F.lit(plant_id))
         .select((F.row_number().over(w) - 1).cast("int").alias("pos"), "date", "energy_produced", "country", "average_irradiation")
     )
+
+
+def spread_for_dtw(series: DataFrame, id_col: str = "plant_id") -> DataFrame:
+    """Series hash-partitioned by id over the cluster's default parallelism.
+
+    A series table is small in bytes, but each row costs DTW work that grows
+    with the square of its length. Adaptive execution sizes shuffle
+    partitions by bytes and would fold such a table into one or two
+    partitions, leaving all DTW work to one task; an explicit partition count
+    is kept as given, so the work spreads over every core.
+    """
+    return series.repartition(series.sparkSession.sparkContext.defaultParallelism, id_col)

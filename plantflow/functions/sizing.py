@@ -1,4 +1,4 @@
-"""Size checks that guard broadcasts and driver-side collects."""
+"""Size checks that guard broadcasts and driver-side collects, and partition counts for compute-heavy steps."""
 
 from __future__ import annotations
 
@@ -36,3 +36,15 @@ def collect_bounded(df: DataFrame, what: str, max_rows: int = COLLECT_ROWS) -> l
     if len(rows) > max_rows:
         raise ValueError(f"{what} has more than {max_rows} rows; it must be a small table")
     return rows
+
+
+def spread_by(df: DataFrame, *cols: str) -> DataFrame:
+    """``df`` hash-partitioned by ``cols`` into as many partitions as the cluster has cores.
+
+    For steps whose rows or groups are small in bytes but costly to compute
+    (DTW, SVM solves): adaptive execution sizes shuffle partitions by bytes
+    and would pack them into a few tasks, while an explicit count is kept as
+    given. A following ``groupBy`` on the same columns reuses this
+    partitioning instead of shuffling again.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *cols)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from plantflow.functions.columns import is_finite
+from plantflow.functions.sizing import spread_by
 
 
 def plant_daily_series(
@@ -85,4 +86,4 @@ def spread_for_dtw(series: DataFrame, id_col: str = "plant_id") -> DataFrame:
     partitions, leaving all DTW work to one task; an explicit partition count
     is kept as given, so the work spreads over every core.
     """
-    return series.repartition(series.sparkSession.sparkContext.defaultParallelism, id_col)
+    return spread_by(series, id_col)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantflow.functions.sizing import collect_bounded
+from plantflow.functions.sizing import collect_bounded, spread_by
 from plantflow.operators import dtw, kmeans, pairwise, series
 from plantflow.plans.rollup_jobs import gold_table, load_inputs
 from plantflow.operators.rollup import daily_production, plant_registry
@@ -169,7 +169,7 @@ def dtw_country_medoid_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_mean_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country: the DTW barycentre refined from the medoid's series, with its inertia."""
-    members = country_members(spark, data_dir).checkpoint()
+    members = spread_by(country_members(spark, data_dir), "plant_id").checkpoint()
     medoids = pairwise.group_medoids(members, "country")
     chosen = medoids.select(F.col("country").alias("_c"), F.col("medoid_plant_id").alias("_m"))
     starts = chosen.join(

@@ -140,7 +140,9 @@ def train_quality(labelled: DataFrame, texts_per_label: int = 2000) -> Attention
             features = [passage_features(text.as_py()).tobytes() for text in batch.column(1)]
             yield pa.record_batch([batch.column(0), pa.array(features, pa.binary())], names=["quality", "features"])
 
-    known = labelled.filter(F.col("quality").isin(0, 1)).select(F.col("quality").cast("int"), "text")
+    known = labelled.filter(F.col("quality").isin(0, 1)).select(
+        F.col("quality").cast("int"), F.coalesce("text", F.lit("")).alias("text")
+    )
     by_hash = Window.partitionBy("quality").orderBy(F.xxhash64("text"), "text")
     sample = known.withColumn("nth", F.row_number().over(by_hash)).filter(F.col("nth") <= texts_per_label)
     rows = sample.select("quality", "text").mapInArrow(encode, "quality INT, features BINARY").collect()

@@ -69,4 +69,4 @@ def hours_between(later: Column, earlier: Column) -> Column:
 
 def normalised_label(c: Column) -> Column:
     """A class label trimmed of surrounding white space and lower-cased."""
-    return F.lower(F.trim(c))
+    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))

@@ -117,6 +117,23 @@ class KernelSVM:
         return votes
 
 
+# Largest matrix of vectors by support vectors that a task holds at once.
+CELLS = 2_000_000
+
+
+def _decisions(x: np.ndarray, intercept: float, gamma: float, sv_x: np.ndarray, coef: np.ndarray) -> np.ndarray:
+    """Decision value of one class pair for each row of ``x``.
+
+    Differences are squared feature by feature, as ``KernelSVM.votes`` does:
+    the expanded square would turn very large features into NaN.
+    """
+    squares = np.zeros((len(x), len(sv_x)))
+    with np.errstate(over="ignore"):
+        for feature in range(x.shape[1]):
+            squares += (x[:, feature, None] - sv_x[None, :, feature]) ** 2
+    return intercept + np.exp(-gamma * squares) @ coef
+
+
 def kernel_vector_winners(model: KernelSVM):
     """Pandas UDF: for an ``ARRAY<ARRAY<DOUBLE>>`` column, the 0-based winning class of each vector.
 
@@ -144,10 +161,8 @@ def kernel_vector_winners(model: KernelSVM):
             return pd.Series([None if v is None else [] for v in vectors])
         x = np.array([list(row) for v in vectors if v is not None for row in v], dtype=np.float64)
         votes = np.zeros((len(x), n_classes), dtype=np.int64)
-        x_sq = np.einsum("ij,ij->i", x, x)
         for ia, ib, intercept, gamma, sv_x, coef in terms:
-            d = np.maximum(x_sq[:, None] + np.einsum("ij,ij->i", sv_x, sv_x)[None, :] - 2 * x @ sv_x.T, 0.0)
-            f = intercept + np.exp(-gamma * d) @ coef
+            f = np.concatenate([_decisions(part, intercept, gamma, sv_x, coef) for part in np.array_split(x, len(x) * len(sv_x) // CELLS + 1)])
             votes[:, ia] += f > 0
             votes[:, ib] += f <= 0
         best = np.argmax(votes, axis=1).astype(np.int32)

@@ -6,8 +6,9 @@ import json
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
-from plantflow.functions.models import KernelSVM, LinearModel
+from plantflow.functions.models import KernelSVM, LinearModel, array_features, first_max_index, kernel_vector_winners
 from plantflow.operators import scoring
 from plantflow.plans import scoring_jobs
 from plantflow.sources import schemas
@@ -118,6 +119,10 @@ EDGE_BODIES = [
     "{'data_to_predict':[[1,2,3,4]]}",
     '﻿{"data_to_predict":[[1,2,3,4]]}',
     '{"data_to_predict":[[1,2,3,4]]} trailing',
+    '{"data_to_predict":[[1,2,3,4]]}{}',
+    '{"data_to_predict":[[1,2,3,4]]} }',
+    '{"data_to_predict":[[1,2,3,4]]},{"a":1}',
+    '{"data_to_predict":[[1,2,3,4]]},"c":{}',
     '[{"data_to_predict":[[1,2,3,4]]}]',
     '{"data_to_predict":[[1,"2",3,4]]}',
     '{"data_to_predict":[[1e999,2,3,4]]}',
@@ -225,3 +230,13 @@ def test_model_table_requires_columns(spark, scratch_dir, bad):
     )
     with pytest.raises(MissingColumnError):
         read_table(spark, path, schemas.LINEAR_MODEL)
+
+
+def test_kernel_votes_agree_on_very_large_features(spark):
+    supports = {(0, 1): [((1.0, 2.0), 0.5), ((3.0, 1.0), -0.7)]}
+    model = KernelSVM((0, 1), ("a", "b"), ((0, 1, -0.1, 0.5),), supports)
+    table = spark.createDataFrame([([[1e308, 2.0], [1.0, 2.0]],)], "vectors ARRAY<ARRAY<DOUBLE>>")
+    nested = table.select(kernel_vector_winners(model)("vectors")).first()[0]
+    flat = table.selectExpr("explode(vectors) AS v")
+    votes = flat.select(first_max_index(F.array(*model.votes(array_features(F.col("v")))))).collect()
+    assert nested == [r[0] for r in votes] == [1, 0]

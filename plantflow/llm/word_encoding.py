@@ -18,7 +18,7 @@ SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
 # again on a new line; no apostrophe, which it may join to letters.
 PLAIN_RUN = r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)"
 PLAIN_WORD = re.compile(rf"{PLAIN_RUN}(?:\n{PLAIN_RUN})?\Z")
-MAX_CACHED = 500_000
+MAX_CACHED = 1_200_000
 LONGEST_CACHED = 60
 
 

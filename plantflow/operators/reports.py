@@ -237,3 +237,31 @@ FROM plant_production
 WHERE plant_id IS NOT NULL AND date IS NOT NULL AND NOT isnan(energy_produced) AND NOT isinf(energy_produced)
 GROUP BY ALL
 """
+
+
+PLANT_CAPACITY_FACTOR_SQL = """
+WITH readings AS (
+    SELECT DISTINCT plant_id, date, energy_produced FROM plant_production
+    WHERE plant_id IS NOT NULL AND date IS NOT NULL AND isfinite(energy_produced)
+), days AS (
+    SELECT plant_id, CAST(date AS DATE) AS day, sum(energy_produced) AS energy FROM readings GROUP BY ALL
+), capacities AS (SELECT plant_id, max(capacity_kw) AS capacity_kw FROM plant_capacity GROUP BY plant_id)
+SELECT plant_id, day, energy, capacity_kw,
+       CASE WHEN capacity_kw > 0 AND isfinite(capacity_kw) THEN energy / (24 * capacity_kw) END AS capacity_factor
+FROM days LEFT JOIN capacities USING (plant_id)
+"""
+
+
+def plant_capacity_factor(readings: DataFrame, capacities: DataFrame) -> DataFrame:
+    """Per plant and UTC day, energy as a share of what its nameplate capacity gives in 24 hours.
+
+    Replayed and re-sent readings count once. The share is null for a plant
+    without a positive, finite capacity.
+    """
+    usable = readings.where(F.col("plant_id").isNotNull() & F.col("date").isNotNull() & is_finite(F.col("energy_produced")))
+    once = usable.select("plant_id", "date", "energy_produced").distinct()
+    days = once.groupBy("plant_id", utc_date(F.col("date")).alias("day")).agg(F.sum("energy_produced").alias("energy"))
+    capacity = capacities.groupBy("plant_id").agg(F.max("capacity_kw").alias("capacity_kw"))
+    known = is_finite(F.col("capacity_kw")) & (F.col("capacity_kw") > 0)
+    factor = F.when(known, F.col("energy") / (24 * F.col("capacity_kw"))).alias("capacity_factor")
+    return days.join(capacity, "plant_id", "left").select("plant_id", "day", "energy", "capacity_kw", factor)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plantflow.operators import quality, reports
 from plantflow.plans.rollup_jobs import gold_table, load_inputs
 from plantflow.sources import read_plant_hour, read_plant_minute, read_readings, run_folder, write_table
+from plantflow.sources.tables import read_table, table_path
 
 
 def validate_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +107,8 @@ def approx_reporting_plants_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_energy_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_energy_quantiles(gold_table(spark, data_dir))
+
+
+def plant_capacity_factor_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    capacities = read_table(spark, table_path(data_dir, "plant_capacity"), "plant_id BIGINT, capacity_kw DOUBLE")
+    return reports.plant_capacity_factor(read_readings(spark, data_dir), capacities)

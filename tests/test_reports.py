@@ -25,6 +25,7 @@ CASES = [
     (report_jobs.daily_energy_change_job, reports.DAILY_ENERGY_CHANGE_SQL),
     (report_jobs.rolling_7day_energy_job, reports.ROLLING_7DAY_ENERGY_SQL),
     (report_jobs.hourly_profile_job, reports.HOURLY_PROFILE_SQL),
+    (report_jobs.plant_capacity_factor_job, reports.PLANT_CAPACITY_FACTOR_SQL),
 ]
 
 

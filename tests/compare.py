@@ -13,6 +13,7 @@ TABLES = [
     "plant_minute",
     "plant_hour",
     "plant_production",
+    "plant_capacity",
     "scoring_requests",
     "flower_samples",
     "species_model",

@@ -5,27 +5,26 @@ handful of short arrays (k of them, each as long as one series), so they
 travel to the tasks inside the ``mapInPandas`` closure, like the centres of
 MLlib's k-means; there is no join. Each task computes the DTW recurrence
 for its batch of series with the NumPy kernels of
-``plantflow.functions.dtw_kernels``; no shuffle is needed until the
-barycentre sums are merged per ``(label, pos)``.
+``plantflow.functions.dtw_kernels`` and sums the aligned values of its
+members, so the only shuffle moves one row per task and centre position.
 
-Barycentre sums are added as DECIMAL(38,10), so their totals, and therefore
-the new centres, do not depend on how rows are partitioned or ordered.
+Those sums are exact (``plantflow.functions.exact_sums``), so the new centres
+do not depend on how rows are partitioned or ordered.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantflow.functions.exact_sums import ExactSums, total_of
 from plantflow.functions.shipping import ship_package
 from plantflow.functions.sizing import collect_bounded
 from plantflow.operators.series import spread_for_dtw
 
-EXACT_SUM = "decimal(38,10)"
-
 
 def _id_type(series: DataFrame, id_col: str) -> str:
     return series.schema[id_col].dataType.simpleString()
@@ -115,116 +114,62 @@ def assign_to_centres(
     )
 
 
-def assign_and_align(series: DataFrame, centres: Sequence, id_col: str = "plant_id", spread: bool = True) -> DataFrame:
-    """Assign each series to its nearest centre and align it along the warping path.
+def _summed_alignment(members: DataFrame, align: Callable, keys_ddl: str) -> DataFrame:
+    """``(keys, pos, total, n)``: aligned member values summed per key and centre position.
 
-    Returns ``(id, label, sqdist, sums, counts)``: ``sqdist`` is the squared
-    DTW distance to the chosen centre, and ``sums``/``counts`` hold, per
-    centre position, the member values paired with it on the optimal path.
+    ``align`` takes a batch and yields ``(key tuple, squared distance, sums,
+    counts)`` per member. ``pos = -1`` carries the squared distances and the
+    number of members.
     """
-    ship_package(series.sparkSession)
-    cents = _as_arrays(centres)
-    if spread:
-        series = spread_for_dtw(series.select(id_col, "values"), id_col)
+    keys = [column.split()[0] for column in keys_ddl.split(", ")]
 
     def run(batches):
         import pandas as pd
 
-        from plantflow.functions.dtw_kernels import alignment_sums, distances_to_centres
-
+        merged: dict = {}
         for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            vals = [np.asarray(v, dtype=np.float64) for v in pdf["values"]]
-            label = np.argmin(distances_to_centres(vals, cents), axis=1)
-            sums, counts, sq = alignment_sums([cents[c] for c in label], vals)
-            yield pd.DataFrame(
-                {
-                    id_col: pdf[id_col].to_numpy(),
-                    "label": label.astype(np.int32),
-                    "sqdist": sq,
-                    "sums": sums,
-                    "counts": counts,
-                }
-            )
-
-    schema = (
-        f"{id_col} {_id_type(series, id_col)}, label INT, sqdist DOUBLE, "
-        "sums ARRAY<DOUBLE>, counts ARRAY<BIGINT>"
+            for key, sqdist, sums, counts in align(pdf):
+                if key not in merged:
+                    merged[key] = (ExactSums(len(sums) + 1), np.zeros(len(sums) + 1, dtype=np.int64))
+                merged[key][0].add(np.append(sqdist, sums))
+                merged[key][1][:] += np.append(1, counts)
+        for key, (totals, n) in merged.items():
+            columns = dict(zip(keys, key))
+            yield pd.DataFrame({**columns, "pos": np.arange(-1, len(n) - 1), "parts": totals.columns(), "n": n})
+
+    partial = members.mapInPandas(run, f"{keys_ddl}, pos INT, parts ARRAY<DOUBLE>, n BIGINT")
+    return partial.groupBy(*keys, "pos").agg(F.collect_list("parts").alias("parts"), F.sum("n").alias("n")).select(
+        *keys, "pos", total_of("parts").alias("total"), "n"
     )
-    return series.select(id_col, "values").mapInPandas(run, schema)
 
 
-def assign_and_align_many(series: DataFrame, centre_sets: dict, id_col: str = "plant_id") -> DataFrame:
-    """``assign_and_align`` for several centre sets in one pass: the same rows plus a ``model`` column.
+def alignment_totals(
+    series: DataFrame, centre_sets: dict[int, Sequence], id_col: str = "plant_id", spread: bool = True
+) -> DataFrame:
+    """``(model, label, pos, total, n)``: each model's members aligned to their nearest centre and summed.
 
     ``centre_sets`` maps a model number to its centres. Each task reads its
     series once and aligns them to every model, so fitting several k-means
-    models together costs one Spark job per round, not one per model.
+    models together costs one Spark job per round, not one per model. ``total``
+    and ``n`` sum and count the member values that the optimal warping paths
+    pair with a centre position; ``pos = -1`` carries the squared distances,
+    from which the clustering objective follows.
     """
     ship_package(series.sparkSession)
     sets = {int(m): _as_arrays(c) for m, c in centre_sets.items()}
+    if spread:
+        series = spread_for_dtw(series.select(id_col, "values"), id_col)
 
-    def run(batches):
-        import pandas as pd
-
+    def align(pdf):
         from plantflow.functions.dtw_kernels import alignment_sums, distances_to_centres
 
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            vals = [np.asarray(v, dtype=np.float64) for v in pdf["values"]]
-            frames = []
-            for m, cents in sets.items():
-                label = np.argmin(distances_to_centres(vals, cents), axis=1)
-                sums, counts, sq = alignment_sums([cents[c] for c in label], vals)
-                frames.append(
-                    pd.DataFrame(
-                        {
-                            "model": np.full(len(vals), m, dtype=np.int32),
-                            id_col: pdf[id_col].to_numpy(),
-                            "label": label.astype(np.int32),
-                            "sqdist": sq,
-                            "sums": sums,
-                            "counts": counts,
-                        }
-                    )
-                )
-            yield pd.concat(frames, ignore_index=True)
-
-    schema = (
-        f"model INT, {id_col} {_id_type(series, id_col)}, label INT, sqdist DOUBLE, "
-        "sums ARRAY<DOUBLE>, counts ARRAY<BIGINT>"
-    )
-    return series.select(id_col, "values").mapInPandas(run, schema)
-
-
-def merged_alignment(aligned: DataFrame) -> DataFrame:
-    """``(label, pos, total, n)`` merged over members; ``pos = -1`` carries the squared distances.
-
-    One aggregate (partial per task, then final) gives both the barycentre
-    sums and the clustering objective.
-    """
-    entries = F.concat(
-        F.array(F.struct(F.col("sqdist").alias("sums"), F.lit(1).cast("bigint").alias("counts"))),
-        F.arrays_zip("sums", "counts"),
-    )
-    keys = [c for c in ("model",) if c in aligned.columns]
-    return (
-        aligned.select(*keys, "label", F.posexplode(entries).alias("_p", "_e"))
-        .groupBy(*keys, "label", (F.col("_p") - 1).cast("int").alias("pos"))
-        .agg(
-            F.sum(F.col("_e.sums").cast(EXACT_SUM)).alias("total"),
-            F.sum("_e.counts").alias("n"),
-        )
-    )
-
+        vals = [np.asarray(v, dtype=np.float64) for v in pdf["values"]]
+        for m, cents in sets.items():
+            label = np.argmin(distances_to_centres(vals, cents), axis=1)
+            sums, counts, sq = alignment_sums([cents[c] for c in label], vals)
+            yield from zip(((m, int(c)) for c in label), sq, sums, counts)
 
-def barycentre_values(merged: DataFrame) -> DataFrame:
-    """``(label, pos, value)``: mean member value aligned to each centre position."""
-    return merged.where(F.col("pos") >= 0).select(
-        "label", "pos", (F.col("total").cast("double") / F.col("n")).alias("value")
-    )
+    return _summed_alignment(series.select("values"), align, "model INT, label INT")
 
 
 def barycentre_step(series: DataFrame, centres: Sequence, id_col: str = "plant_id") -> DataFrame:
@@ -233,15 +178,11 @@ def barycentre_step(series: DataFrame, centres: Sequence, id_col: str = "plant_i
     Members are the series nearest to each centre; a centre with no member
     keeps its values.
     """
-    cents = _as_arrays(centres)
-    spark = series.sparkSession
-    updated = barycentre_values(merged_alignment(assign_and_align(series, cents, id_col)))
-    old = spark.createDataFrame(
-        [(lab, pos, float(v)) for lab, c in enumerate(cents) for pos, v in enumerate(c)],
+    new, _, _ = collect_update(alignment_totals(series, {0: centres}, id_col), centres)
+    return series.sparkSession.createDataFrame(
+        [(label, pos, float(v)) for label, centre in enumerate(new) for pos, v in enumerate(centre)],
         "label INT, pos INT, value DOUBLE",
     )
-    kept = old.join(updated.select("label").distinct(), "label", "left_anti")
-    return updated.unionByName(kept)
 
 
 def collect_update(merged: DataFrame, centres: Sequence) -> tuple[list[np.ndarray], float, np.ndarray]:
@@ -263,42 +204,35 @@ def update_from_rows(rows: list, centres: Sequence) -> tuple[list[np.ndarray], f
     total_sq = 0.0
     for r in rows:
         if r["pos"] < 0:
-            total_sq += float(r["total"])
+            total_sq += r["total"]
             members[r["label"]] = r["n"]
         else:
-            new[r["label"]][r["pos"]] = float(r["total"]) / r["n"]
+            new[r["label"]][r["pos"]] = r["total"] / r["n"]
     n = int(members.sum())
     msd = total_sq / n if n else float("nan")
     return new, msd, members
 
 
-def _group_alignment(members: DataFrame, centres: dict, group_col: str, id_col: str) -> DataFrame:
-    """Align each member to its group's centre: ``(group, sqdist, sums, counts)`` per member."""
+def _group_alignment(members: DataFrame, centres: dict, group_col: str) -> DataFrame:
+    """``(group, pos, total, n)``: each group's members aligned to its centre and summed."""
     ship_package(members.sparkSession)
     cents = {g: np.asarray(c, dtype=np.float64) for g, c in centres.items()}
     group_type = members.schema[group_col].dataType.simpleString()
 
-    def run(batches):
-        import pandas as pd
-
+    def align(pdf):
         from plantflow.functions.dtw_kernels import alignment_sums
 
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            vals = [np.asarray(v, dtype=np.float64) for v in pdf["values"]]
-            sums, counts, sq = alignment_sums([cents[g] for g in pdf[group_col]], vals)
-            yield pd.DataFrame({group_col: pdf[group_col].to_numpy(), "sqdist": sq, "sums": sums, "counts": counts})
+        vals = [np.asarray(v, dtype=np.float64) for v in pdf["values"]]
+        sums, counts, sq = alignment_sums([cents[g] for g in pdf[group_col]], vals)
+        yield from zip(((g,) for g in pdf[group_col]), sq, sums, counts)
 
-    schema = f"{group_col} {group_type}, sqdist DOUBLE, sums ARRAY<DOUBLE>, counts ARRAY<BIGINT>"
-    return members.select(group_col, id_col, "values").mapInPandas(run, schema)
+    return _summed_alignment(members.select(group_col, "values"), align, f"{group_col} {group_type}")
 
 
 def group_barycentres(
     members: DataFrame,
     initial: dict,
     group_col: str,
-    id_col: str = "plant_id",
     max_steps: int = 10,
     rel_tol: float = 1e-6,
 ) -> dict:
@@ -319,16 +253,7 @@ def group_barycentres(
         if not active:
             break
         part = members.where(F.col(group_col).isin(active))
-        entries = F.concat(
-            F.array(F.struct(F.col("sqdist").alias("sums"), F.lit(1).cast("bigint").alias("counts"))),
-            F.arrays_zip("sums", "counts"),
-        )
-        merged = (
-            _group_alignment(part, {g: centres[g] for g in active}, group_col, id_col)
-            .select(group_col, F.posexplode(entries).alias("_p", "_e"))
-            .groupBy(group_col, (F.col("_p") - 1).cast("int").alias("pos"))
-            .agg(F.sum(F.col("_e.sums").cast(EXACT_SUM)).alias("total"), F.sum("_e.counts").alias("n"))
-        )
+        merged = _group_alignment(part, {g: centres[g] for g in active}, group_col)
         limit = len(active) * (max(len(centres[g]) for g in active) + 1)
         rows = collect_bounded(merged, "group barycentres", limit)
         proposal = {g: centres[g].copy() for g in active}
@@ -336,9 +261,9 @@ def group_barycentres(
         for r in rows:
             g = r[group_col]
             if r["pos"] < 0:
-                inertia[g] = float(r["total"]) / r["n"]
+                inertia[g] = r["total"] / r["n"]
             else:
-                proposal[g][r["pos"]] = float(r["total"]) / r["n"]
+                proposal[g][r["pos"]] = r["total"] / r["n"]
         for g in active:
             cur = inertia.get(g, 0.0)
             if step > 0 and (previous[g] - cur < rel_tol * previous[g] or step == max_steps):

@@ -19,12 +19,15 @@ is written here on DataFrames:
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantflow.functions.exact_sums import ExactSums, total_of
 from plantflow.functions.sizing import collect_bounded
 from plantflow.operators import dtw
 from plantflow.operators.series import spread_for_dtw
@@ -128,7 +131,7 @@ class DTWKMeans:
         history: list[float] = []
         n_iter = 0
         for _ in range(self.max_iter):
-            merged = dtw.merged_alignment(dtw.assign_and_align(data, centres, self.id_col, spread=False))
+            merged = dtw.alignment_totals(data, {0: centres}, self.id_col, spread=False)
             centres, msd, _ = dtw.collect_update(merged, centres)
             n_iter += 1
             history.append(msd)
@@ -137,18 +140,33 @@ class DTWKMeans:
         return _finish(data, centres, n_iter, history, self.id_col)
 
 
+def _cluster_stats(assigned: DataFrame, id_col: str) -> DataFrame:
+    """``(label, _least, _sq, _n)``: least id, summed squared distance and size of each cluster."""
+
+    def run(batches):
+        stats: dict = {}
+        for pdf in batches:
+            for label, part in pdf.groupby("label"):
+                least, squares, n = stats.get(label, (part[id_col].iloc[0], ExactSums(1), 0))
+                for distance in part["distance"]:
+                    squares.add(np.array([distance * distance]))
+                stats[label] = (min(least, part[id_col].min()), squares, n + len(part))
+        for label, (least, squares, n) in stats.items():
+            parts = squares.columns()[0]
+            yield pd.DataFrame({"label": [label], "_least": [least], "_parts": [parts], "_n": [n]})
+
+    id_type = assigned.schema[id_col].dataType.simpleString()
+    partial = assigned.mapInPandas(run, f"label INT, _least {id_type}, _parts ARRAY<DOUBLE>, _n BIGINT")
+    merged = partial.groupBy("label").agg(
+        F.min("_least").alias("_least"), F.collect_list("_parts").alias("_parts"), F.sum("_n").alias("_n")
+    )
+    return merged.select("label", "_least", total_of("_parts").alias("_sq"), "_n")
+
+
 def _finish(data: DataFrame, centres: list, n_iter: int, history: list[float], id_col: str) -> DTWKMeansModel:
     """Assign every series once more to the final centres and number clusters by their least id."""
     final = dtw.assign_to_centres(data, centres, id_col, spread=False)
-    stats = (
-        final.groupBy("label")
-        .agg(
-            F.min(id_col).alias("_least"),
-            F.sum(F.pow("distance", 2).cast(dtw.EXACT_SUM)).alias("_sq"),
-            F.count(F.lit(1)).alias("_n"),
-        )
-        .collect()
-    )
+    stats = _cluster_stats(final, id_col).collect()
     least = {r["label"]: r["_least"] for r in stats}
     filled = sorted(least, key=lambda lab: least[lab])
     order = filled + [lab for lab in range(len(centres)) if lab not in least]
@@ -156,7 +174,7 @@ def _finish(data: DataFrame, centres: list, n_iter: int, history: list[float], i
     for new, old in enumerate(order):
         relabel[old] = new
     total_n = sum(r["_n"] for r in stats)
-    objective = sum(float(r["_sq"]) for r in stats) / total_n if total_n else float("nan")
+    objective = math.fsum(r["_sq"] for r in stats) / total_n if total_n else float("nan")
     return DTWKMeansModel(
         centres=[centres[old] for old in order],
         id_col=id_col,
@@ -193,9 +211,9 @@ def fit_many(
     for _ in range(max_iter):
         if not active:
             break
-        aligned = dtw.assign_and_align_many(data, {k: centres[k] for k in active}, id_col)
+        merged = dtw.alignment_totals(data, {k: centres[k] for k in active}, id_col, spread=False)
         limit = sum(k * (max(len(c) for c in centres[k]) + 1) for k in active)
-        rows = collect_bounded(dtw.merged_alignment(aligned), "merged alignment", limit)
+        rows = collect_bounded(merged, "merged alignment", limit)
         for k in list(active):
             centres[k], msd, _ = dtw.update_from_rows([r for r in rows if r["model"] == k], centres[k])
             history[k].append(msd)

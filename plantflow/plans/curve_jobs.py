@@ -30,6 +30,13 @@ def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.plant_daily_series(gold_table(spark, data_dir))
 
 
+def stored_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily series, written once: jobs that run several actions on them roll up the readings only once."""
+    path = f"{run_folder(spark, 'daily_series')}/series"
+    write_table(daily_series(spark, data_dir), path)
+    return spark.read.parquet(path)
+
+
 def plant_daily_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_series(spark, data_dir)
 
@@ -43,27 +50,27 @@ def plant_slice_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dtw_distances_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = daily_series(spark, data_dir)
+    s = stored_series(spark, data_dir)
     return dtw.dtw_distances(s, dtw.reference_series(s, K))
 
 
 def banded_dtw_distances_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = daily_series(spark, data_dir)
+    s = stored_series(spark, data_dir)
     return dtw.dtw_distances(s, dtw.reference_series(s, K), band=DTW_BAND)
 
 
 def assign_to_reference_curves_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = daily_series(spark, data_dir)
+    s = stored_series(spark, data_dir)
     return dtw.assign_to_centres(s, [r[1] for r in dtw.reference_series(s, K)])
 
 
 def barycentre_step_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = daily_series(spark, data_dir)
+    s = stored_series(spark, data_dir)
     return dtw.barycentre_step(s, [r[1] for r in dtw.reference_series(s, K)])
 
 
 def seed_centres_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    seeds = kmeans.seed_centres(daily_series(spark, data_dir), K, SEED)
+    seeds = kmeans.seed_centres(stored_series(spark, data_dir), K, SEED)
     return spark.createDataFrame(
         [(label, pid, [float(v) for v in values]) for label, (pid, values) in enumerate(seeds)],
         "label INT, plant_id BIGINT, centre ARRAY<DOUBLE>",
@@ -71,7 +78,7 @@ def seed_centres_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dtw_kmeans_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = daily_series(spark, data_dir)
+    s = stored_series(spark, data_dir)
     model = kmeans.DTWKMeans(k=K, seed=SEED).fit(s)
     return model.transform(s)
 
@@ -111,7 +118,9 @@ def rollup_and_cluster_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cluster: plants, countries, series lengths and daily energy."""
-    gold = gold_table(spark, data_dir)
+    out = run_folder(spark, "cluster_profiles")
+    write_table(gold_table(spark, data_dir), f"{out}/gold")
+    gold = read_table(spark, f"{out}/gold", schemas.GOLD)
     s = series.plant_daily_series(gold).checkpoint()
     labels = kmeans.DTWKMeans(k=K, seed=SEED).fit(s).transform(s)
     per_plant = s.join(labels, "plant_id").select(
@@ -143,16 +152,15 @@ def cluster_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def choose_cluster_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean squared DTW distance of the fit for each k from 2 to 6 (all five fitted in shared rounds)."""
-    models = kmeans.fit_many(daily_series(spark, data_dir), list(range(2, 7)), SEED)
+    models = kmeans.fit_many(stored_series(spark, data_dir), list(range(2, 7)), SEED)
     rows = [(k, float(m.objective), m.n_iter) for k, m in sorted(models.items())]
     return spark.createDataFrame(rows, "k INT, mean_squared_distance DOUBLE, n_iter INT")
 
 
 def country_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(country, plant_id, values)``: each plant with a series, once per distinct country it is listed in."""
-    minute, hour, readings = load_inputs(spark, data_dir)
-    gold = daily_production(minute, hour, readings)
-    s = series.plant_daily_series(gold)
+    minute, hour, _ = load_inputs(spark, data_dir)
+    s = stored_series(spark, data_dir)
     countries = (
         plant_registry(minute, hour).where(F.col("country").isNotNull()).select("plant_id", "country").distinct()
     )
@@ -160,7 +168,7 @@ def country_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dtw_nearest_plant_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pairwise.nearest_other(daily_series(spark, data_dir))
+    return pairwise.nearest_other(stored_series(spark, data_dir))
 
 
 def dtw_country_medoid_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -241,3 +241,37 @@ def test_shared_round_fits_equal_separate_fits(spark, sf0001):
         assert many[k].n_iter == alone.n_iter
         assert many[k].objective == alone.objective
         assert all(np.array_equal(a, b) for a, b in zip(many[k].centres, alone.centres))
+
+
+def test_exact_sums_do_not_depend_on_order_or_split():
+    from fractions import Fraction
+
+    from plantflow.functions.exact_sums import ExactSums, rounded_total
+
+    rng = np.random.default_rng(4)
+    values = rng.normal(size=(400, 3)) * 10.0 ** rng.integers(-20, 31, size=(400, 3))
+    expected = [float(sum(Fraction(v) for v in column)) for column in values.T]
+    for order in (np.arange(400), rng.permutation(400)):
+        tasks = [ExactSums(3) for _ in range(3)]
+        for k, row in enumerate(order):
+            tasks[k % 3].add(values[row])
+        parts = zip(*(t.columns() for t in tasks))
+        assert [rounded_total(np.concatenate(p)) for p in parts] == expected
+
+
+def test_a_huge_reading_clusters_like_any_other(spark):
+    from plantflow.operators import pairwise
+
+    s = make_series(spark, [*FIXTURE, (7, [1e15, 3.0]), (8, [1e15, 3.5])])
+    labels = {r.plant_id: r.label for r in kmeans.DTWKMeans(k=2).fit(s).transform(s).collect()}
+    again = s.repartition(5, F.rand(3))
+    assert {r.plant_id: r.label for r in kmeans.DTWKMeans(k=2).fit(again).transform(again).collect()} == labels
+    assert labels[7] == labels[8] == 1 and {labels[k] for k, _ in FIXTURE} == {0}
+    medoid = pairwise.group_medoids(s.withColumn("country", F.lit("FR")), "country").first()
+    assert medoid.n_plants == 8 and np.isfinite(medoid.cost)
+
+
+def test_curve_jobs_work_on_stored_series(spark, sf0001):
+    for job in (curve_jobs.dtw_distances_job, curve_jobs.assign_to_reference_curves_job, curve_jobs.dtw_kmeans_job):
+        files = job(spark, sf0001).inputFiles()
+        assert files and not any("plant_production" in f for f in files)

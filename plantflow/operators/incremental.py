@@ -20,12 +20,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantflow.functions.columns import truncate_time, utc_date
 from plantflow.operators.rollup import GOLD_COLUMNS, period_sums, reporting_rollup, rollup
-from plantflow.sources.tables import overwrite_partitions, path_exists, shared_root
+from plantflow.sources.tables import empty_partitions, overwrite_partitions, path_exists, shared_root
 
 UTC = dt.timezone.utc
 
@@ -44,6 +44,19 @@ def read_gold(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*GOLD_COLUMNS)
 
 
+def replace_days(path: str, gold: DataFrame, in_scope: Column) -> None:
+    """Replace the days of the stored table that ``in_scope`` selects by the rows of ``gold``.
+
+    ``gold`` carries ``day`` and is already checkpointed. A day in scope that
+    has no rows any more ends up empty.
+    """
+    spark = gold.sparkSession
+    before = spark.read.parquet(path).where(in_scope).select("day").distinct().collect()
+    after = gold.select("day").distinct().collect()
+    overwrite_partitions(gold, path, ["day"])
+    empty_partitions(spark, path, "day", [r[0] for r in set(before) - set(after)])
+
+
 def _state_path(path: str) -> str:
     return f"{path.rstrip('/')}_state"
 
@@ -85,7 +98,12 @@ def merge_new_readings(spark: SparkSession, path: str, registry: DataFrame, read
         arrived.select("plant_id", truncate_time(arrived, "date", "day").alias("date")).distinct().checkpoint()
     )
     days = [r[0] for r in touched.select(utc_date(F.col("date")).alias("d")).distinct().collect()]
-    keyed = readings.where(F.col("plant_id").isNotNull()).withColumn("_d", truncated)
+    dated_days = [d for d in days if d is not None]
+    in_reach = F.col("date").isNull()
+    if dated_days:
+        start, stop = _day_bounds(min(dated_days), max(dated_days))
+        in_reach = in_reach | ((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(stop)))
+    keyed = readings.where(F.col("plant_id").isNotNull() & in_reach).withColumn("_d", truncated)
     hit = keyed.join(
         touched.withColumnRenamed("date", "_t").withColumnRenamed("plant_id", "_p"),
         (F.col("plant_id") == F.col("_p")) & F.col("_d").eqNullSafe(F.col("_t")),
@@ -94,9 +112,10 @@ def merge_new_readings(spark: SparkSession, path: str, registry: DataFrame, read
     recomputed = reporting_rollup(registry, period_sums(hit.drop("_d"), "day"))
 
     stored = spark.read.parquet(path)
-    dated_days = [d for d in days if d is not None]
-    in_days = F.col("day").isin(dated_days) if dated_days else F.lit(False)
-    affected = stored.where(in_days | F.col("day").isNull()).select(*GOLD_COLUMNS)
+    in_scope = F.col("day").isNull()
+    if dated_days:
+        in_scope = in_scope | F.col("day").isin(dated_days)
+    affected = stored.where(in_scope).select(*GOLD_COLUMNS)
     replaced = affected.join(
         touched.withColumnRenamed("date", "_t").withColumnRenamed("plant_id", "_p"),
         (F.col("plant_id") == F.col("_p")) & F.col("date").eqNullSafe(F.col("_t")),
@@ -115,11 +134,16 @@ def merge_new_readings(spark: SparkSession, path: str, registry: DataFrame, read
         silent.select("plant_id", F.lit(True).alias("_silent")), "plant_id", "left"
     ).where(F.col("date").isNotNull() | F.col("_silent").isNull())
     merged = with_day(kept.select(*GOLD_COLUMNS).unionByName(recomputed)).checkpoint()
-    overwrite_partitions(merged, path, ["day"])
+    replace_days(path, merged, in_scope)
     save_high_water(spark, path, latest + dt.timedelta(microseconds=1))
     return touched.count()
 
 
+def _day_bounds(first_day: dt.date, last_day: dt.date) -> tuple[dt.datetime, dt.datetime]:
+    """Start of the first UTC day and end of the last."""
+    return dt.datetime.combine(first_day, dt.time(), UTC), dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time(), UTC)
+
+
 def backfill_days(
     spark: SparkSession,
     path: str,
@@ -130,11 +154,12 @@ def backfill_days(
 ) -> DataFrame:
     """Recompute gold for ``first_day``..``last_day`` (UTC, inclusive) and replace those partitions.
 
-    Returns the recomputed rows. The date filter reaches the Parquet scan.
+    Returns the recomputed rows. A day without readings is left empty. The
+    date filter reaches the Parquet scan.
     """
-    start = dt.datetime.combine(first_day, dt.time(), UTC)
-    stop = dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time(), UTC)
+    shared_root(spark)
+    start, stop = _day_bounds(first_day, last_day)
     window = readings.where((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(stop)))
-    gold = with_day(reporting_rollup(registry, period_sums(window, "day")))
-    overwrite_partitions(gold, path, ["day"])
+    gold = with_day(reporting_rollup(registry, period_sums(window, "day"))).checkpoint()
+    replace_days(path, gold, F.col("day").between(F.lit(first_day), F.lit(last_day)))
     return gold.select(*GOLD_COLUMNS)

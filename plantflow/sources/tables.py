@@ -123,6 +123,18 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     )
 
 
+def empty_partitions(spark: SparkSession, path: str, column: str, values: list) -> None:
+    """Leave partitions ``column = value`` of the stored table without rows.
+
+    A dynamic overwrite does not touch partitions that get no new rows, so
+    each of these is overwritten with an empty file.
+    """
+    empty = spark.createDataFrame([], spark.read.parquet(path).drop(column).schema)
+    for value in values:
+        folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={folder}")
+
+
 def shared_root(spark: SparkSession) -> str:
     """Folder shared by the cluster for checkpoints and job outputs.
 

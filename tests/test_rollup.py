@@ -149,3 +149,29 @@ def test_backfill_replaces_only_its_week(spark, odd_dir, duck, scratch_dir):
             assert after.get(f) == t
     assert_same_rows(rollup_jobs.backfill_gold_days_job(spark, odd_dir), duck, odd_dir, rollup_jobs.BACKFILL_GOLD_DAYS_SQL)
     assert_same_rows(incremental.read_gold(spark, path), duck, odd_dir, rollup.DAILY_PRODUCTION_SQL)
+
+
+def test_emptied_days_leave_no_stale_gold(spark, scratch_dir):
+    from plantflow.operators import incremental
+
+    utc = dt.timezone.utc
+    # Plants and readings made up for the test: plant 2 is silent in the first run.
+    registry = spark.createDataFrame(
+        [(1, "FR", 4.0), (2, "IT", 5.0)], "plant_id BIGINT, country STRING, average_irradiation DOUBLE"
+    )
+    ddl = "plant_id BIGINT, date TIMESTAMP, energy_produced DOUBLE, received_at TIMESTAMP"
+    first = [(1, dt.datetime(2024, 4, d, 9, tzinfo=utc), 1.5 * d, dt.datetime(2024, 4, d, 10, tzinfo=utc)) for d in (1, 2)]
+    later = [(2, dt.datetime(2024, 4, 2, 9, tzinfo=utc), 7.0, dt.datetime(2024, 5, 2, tzinfo=utc))]
+    readings = spark.createDataFrame(first + later, ddl)
+    path = f"{scratch_dir}/gold"
+
+    def stored():
+        return sorted((r.plant_id, r.date and r.date.day, r.energy_produced) for r in incremental.read_gold(spark, path).collect())
+
+    incremental.initial_load(spark, path, registry, readings, rollup_jobs.INCREMENTAL_CUTOFF)
+    assert (2, None, None) in stored()
+    incremental.merge_new_readings(spark, path, registry, readings)
+    assert stored() == [(1, 1, 1.5), (1, 2, 3.0), (2, 2, 7.0)]
+    corrected = readings.where("day(date) = 2")
+    incremental.backfill_days(spark, path, registry, corrected, dt.date(2024, 4, 1), dt.date(2024, 4, 1))
+    assert stored() == [(1, 2, 3.0), (2, 2, 7.0)]

@@ -9,11 +9,12 @@ labels alone.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from operator import eq
+from functools import reduce
+from operator import eq, or_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantflow.llm.common import hash_remainder, read_documents, with_text
@@ -127,6 +128,27 @@ class AttentionClassifier:
         return self._forward(np.vstack(documents), starts)["score"]
 
 
+def _hash_range() -> Column:
+    """The first 16 bits of a text's hash, in the order of the hashes."""
+    return F.shiftright(F.xxhash64("text"), 48)
+
+
+def _smallest_hashes(known: DataFrame, rows_per_label: int) -> tuple[dict[int, int], dict[int, int]]:
+    """Per label: the hash range up to which it has ``rows_per_label`` rows, and its number of rows.
+
+    Ranking whole texts would send each label to one task; after this count
+    only the texts in reach are ranked.
+    """
+    last_range: dict[int, int] = {}
+    totals: dict[int, int] = {}
+    counts = known.groupBy("quality", _hash_range().alias("hash_range")).count().collect()
+    for label, hash_range, n in sorted(counts):
+        if totals.get(label, 0) < rows_per_label:
+            last_range[label] = hash_range
+        totals[label] = totals.get(label, 0) + n
+    return last_range, totals
+
+
 def train_quality(labelled: DataFrame, texts_per_label: int = 2000) -> AttentionClassifier | None:
     """Fit on ``text`` and ``quality`` (0 or 1) of ``labelled``; None if no row has both a text and a label.
 
@@ -143,8 +165,14 @@ def train_quality(labelled: DataFrame, texts_per_label: int = 2000) -> Attention
     known = labelled.filter(F.col("quality").isin(0, 1)).select(
         F.col("quality").cast("int"), F.coalesce("text", F.lit("")).alias("text")
     )
+    last_range, totals = _smallest_hashes(known, texts_per_label)
+    in_reach = [(F.col("quality") == label) & (_hash_range() <= last) for label, last in last_range.items()]
     by_hash = Window.partitionBy("quality").orderBy(F.xxhash64("text"), "text")
-    sample = known.withColumn("nth", F.row_number().over(by_hash)).filter(F.col("nth") <= texts_per_label)
+    sample = (
+        known.filter(reduce(or_, in_reach, F.lit(False)))
+        .withColumn("nth", F.row_number().over(by_hash))
+        .filter(F.col("nth") <= texts_per_label)
+    )
     rows = sample.select("quality", "text").mapInArrow(encode, "quality INT, features BINARY").collect()
     if not rows:
         return None
@@ -152,7 +180,6 @@ def train_quality(labelled: DataFrame, texts_per_label: int = 2000) -> Attention
     documents = [np.frombuffer(r["features"], np.float32).reshape(-1, FEATURES) for r in rows]
     labels = np.array([r["quality"] for r in rows], float)
     model = AttentionClassifier().fit(documents, labels)
-    totals = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
     if len(totals) == 2:  # undo the sample's balance in the output's bias
         sampled = labels.mean() / (1 - labels.mean())
         model.weights["bias"] = model.weights["bias"] + np.log(totals[1] / totals[0] / sampled)

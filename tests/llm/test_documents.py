@@ -208,3 +208,12 @@ def test_quality_of_held_out_documents(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", "quality")
     found = quality.quality_job(spark, sf001).filter("held_out").join(labels, "doc_id")
     assert found.agg(F.avg((F.col("quality") == F.col("predicted")).cast("int"))).first()[0] > 0.95
+
+
+def test_quality_sample_reaches_the_smallest_hashes(spark):
+    known = spark.range(900).select((F.col("id") % 3 == 0).cast("int").alias("quality"), F.concat(F.lit("text "), F.col("id")).alias("text"))
+    last_range, totals = quality._smallest_hashes(known, 50)
+    assert totals == {0: 600, 1: 300}
+    hashes = known.select("quality", F.shiftright(F.xxhash64("text"), 48)).collect()
+    for label in (0, 1):
+        assert last_range[label] == sorted(h for q, h in hashes if q == label)[49]

@@ -196,6 +196,35 @@ def request_status_report(requests: DataFrame, width: int) -> DataFrame:
     )
 
 
+def request_feature_drift(vectors: DataFrame, samples: DataFrame) -> DataFrame:
+    """Per UTC day and feature, mean and spread of the requested vectors beside those of the labelled samples.
+
+    ``shift`` is the distance of the means in sample deviations and
+    ``spread_ratio`` the ratio of the deviations; both are null where the
+    samples do not vary. Requests without a time are left out.
+    """
+    names = F.array(*[F.lit(c) for c in FEATURE_COLUMNS])
+
+    def by_feature(values: Column) -> Column:
+        return F.inline(F.arrays_zip(names.alias("feature"), values.alias("value")))
+
+    sampled = samples.select(by_feature(F.array(*FEATURE_COLUMNS))).groupBy("feature").agg(
+        F.avg("value").alias("sample_mean"), F.stddev_samp("value").alias("sample_sd")
+    )
+    requested = (
+        vectors.where(F.col("request_time").isNotNull())
+        .select(utc_date(F.col("request_time")).alias("day"), by_feature(F.col("features")))
+        .groupBy("day", "feature")
+        .agg(F.count("value").alias("n_vectors"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"))
+    )
+    varies = F.col("sample_sd") > 0
+    return requested.join(sampled, "feature", "left").select(
+        "day", "feature", "n_vectors", "mean", "sd", "sample_mean", "sample_sd",
+        F.when(varies, (F.col("mean") - F.col("sample_mean")) / F.col("sample_sd")).alias("shift"),
+        F.when(varies, F.col("sd") / F.col("sample_sd")).alias("spread_ratio"),
+    )
+
+
 def predicted_class_counts(requests: DataFrame, model: LinearModel) -> DataFrame:
     """Per UTC day and class: vectors of valid requests the model put in that class."""
     vecs = _with_values(request_vectors(requests, model.width), model, array_features(F.col("features")))

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantflow.operators import quality, reports
+from plantflow.operators import fleet, quality, reports
+from plantflow.operators.rollup import plant_registry
 from plantflow.plans.rollup_jobs import gold_table, load_inputs
 from plantflow.sources import read_plant_hour, read_plant_minute, read_readings, run_folder, write_table
 from plantflow.sources.tables import read_table, table_path
@@ -112,3 +113,18 @@ def approx_energy_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame
 def plant_capacity_factor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     capacities = read_table(spark, table_path(data_dir, "plant_capacity"), "plant_id BIGINT, capacity_kw DOUBLE")
     return reports.plant_capacity_factor(read_readings(spark, data_dir), capacities)
+
+
+def clean_plant_registry_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trusted registry, stored as ``plants``; registry rows of conflicting plants are stored as ``review``."""
+    out = run_folder(spark, "clean_plant_registry")
+    registry = plant_registry(read_plant_minute(spark, data_dir), read_plant_hour(spark, data_dir))
+    write_table(fleet.clean_registry(registry), f"{out}/plants")
+    plants = spark.read.parquet(f"{out}/plants")
+    write_table(registry.join(plants.where("conflict").select("plant_id"), "plant_id", "left_semi"), f"{out}/review")
+    return plants
+
+
+def underperforming_plants_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    registry = plant_registry(read_plant_minute(spark, data_dir), read_plant_hour(spark, data_dir))
+    return fleet.underperforming_plants(plant_capacity_factor_job(spark, data_dir), fleet.clean_registry(registry))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantflow.functions.models import KernelSVM, LinearModel
 from plantflow.operators import scoring
+from plantflow.operators.training import training_rows
 from plantflow.sources import (
     read_linear_model,
     read_requests,
@@ -57,6 +58,11 @@ def request_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.request_vectors(read_requests(spark, data_dir), linear_model(spark, data_dir).width)
 
 
+def request_feature_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    samples = training_rows(read_samples(spark, data_dir), linear_model(spark, data_dir))
+    return scoring.request_feature_drift(request_vectors_job(spark, data_dir), samples)
+
+
 def request_status_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.request_status_report(read_requests(spark, data_dir), linear_model(spark, data_dir).width)
 

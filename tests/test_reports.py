@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from plantflow.operators import quality, reports
+from plantflow.operators import fleet, quality, reports
 from plantflow.plans import report_jobs
 from tests.compare import assert_same_rows
 
@@ -26,6 +26,8 @@ CASES = [
     (report_jobs.rolling_7day_energy_job, reports.ROLLING_7DAY_ENERGY_SQL),
     (report_jobs.hourly_profile_job, reports.HOURLY_PROFILE_SQL),
     (report_jobs.plant_capacity_factor_job, reports.PLANT_CAPACITY_FACTOR_SQL),
+    (report_jobs.clean_plant_registry_job, fleet.CLEAN_PLANT_REGISTRY_SQL),
+    (report_jobs.underperforming_plants_job, fleet.UNDERPERFORMING_PLANTS_SQL),
 ]
 
 

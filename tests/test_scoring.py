@@ -240,3 +240,28 @@ def test_kernel_votes_agree_on_very_large_features(spark):
     flat = table.selectExpr("explode(vectors) AS v")
     votes = flat.select(first_max_index(F.array(*model.votes(array_features(F.col("v")))))).collect()
     assert nested == [r[0] for r in votes] == [1, 0]
+
+
+def test_feature_drift_against_numpy(spark, odd_dir):
+    import numpy as np
+
+    from plantflow.operators.training import training_rows
+    from plantflow.sources import read_samples
+
+    rows = training_rows(read_samples(spark, odd_dir), scoring_jobs.linear_model(spark, odd_dir)).collect()
+    samples = np.array([r[:4] for r in rows])
+    vectors = scoring_jobs.request_vectors_job(spark, odd_dir).where("request_time IS NOT NULL").collect()
+    by_day = {}
+    for r in vectors:
+        by_day.setdefault(r.request_time.date(), []).append(r.features)
+    got = scoring_jobs.request_feature_drift_job(spark, odd_dir).collect()
+    assert len(got) == 4 * len(by_day)
+    for r in got:
+        position = ["sepal_length", "sepal_width", "petal_length", "petal_width"].index(r.feature)
+        values, sampled = np.array(by_day[r.day])[:, position], samples[:, position]
+        assert r.n_vectors == len(values)
+        assert np.isclose(r["shift"], (values.mean() - sampled.mean()) / sampled.std(ddof=1))
+        if len(values) > 1:
+            assert np.isclose(r.spread_ratio, values.std(ddof=1) / sampled.std(ddof=1))
+        else:
+            assert r.sd is None and r.spread_ratio is None

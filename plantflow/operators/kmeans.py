@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
@@ -222,6 +223,32 @@ def fit_many(
     return {k: _finish(data, centres[k], len(history[k]), history[k], id_col) for k in ks}
 
 
+def label_stability(labels: DataFrame, k: int, id_col: str = "plant_id") -> DataFrame:
+    """Which series changed cluster between two fits, and the share that did.
+
+    ``labels`` holds ``old_label`` and ``new_label`` (0 to ``k - 1``) of each
+    series. Cluster numbers mean nothing across fits, so new clusters are
+    first renamed, one to one, such that as many series as possible keep
+    theirs; of equally good matchings the first in order is taken.
+    """
+    pairs = labels.groupBy("old_label", "new_label").count().collect()
+    together = {(r["old_label"], r["new_label"]): r["count"] for r in pairs}
+
+    def kept(names: tuple[int, ...]) -> int:
+        return sum(together.get((old, new), 0) for new, old in enumerate(names))
+
+    best = max(permutations(range(k)), key=kept)
+    total = sum(together.values())
+    renamed = F.element_at(F.array(*[F.lit(old) for old in best]), F.col("new_label") + 1)
+    return labels.select(
+        id_col,
+        "old_label",
+        renamed.alias("new_label"),
+        (renamed != F.col("old_label")).alias("changed"),
+        F.lit((total - kept(best)) / total if total else 0.0).alias("share_changed"),
+    )
+
+
 def cluster_gold(gold: DataFrame, model: DTWKMeansModel, series: DataFrame) -> DataFrame:
     """Gold rows with their plant's cluster label; plants without a series get a null label."""
     labels = model.transform(series).select("plant_id", "label")

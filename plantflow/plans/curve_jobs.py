@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from plantflow.functions.sizing import collect_bounded, spread_by
 from plantflow.operators import dtw, kmeans, pairwise, series
-from plantflow.plans.rollup_jobs import gold_table, load_inputs
+from plantflow.plans.rollup_jobs import INCREMENTAL_CUTOFF, gold_table, load_inputs
 from plantflow.operators.rollup import daily_production, plant_registry
 from plantflow.sources import read_table, run_folder, schemas, write_table
 
@@ -150,6 +150,20 @@ def cluster_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cluster_label_stability_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plants whose cluster differs between a fit on the readings before the incremental cutoff and one on all."""
+    minute, hour, readings = load_inputs(spark, data_dir)
+    out = run_folder(spark, "cluster_label_stability")
+    runs = {"old": readings.where(F.col("received_at") < F.lit(INCREMENTAL_CUTOFF)), "new": readings}
+    for run, seen in runs.items():
+        write_table(series.plant_daily_series(daily_production(minute, hour, seen)), f"{out}/{run}_series")
+        s = spark.read.parquet(f"{out}/{run}_series")
+        labels = kmeans.DTWKMeans(k=K, seed=SEED).fit(s).transform(s)
+        write_table(labels.select("plant_id", F.col("label").alias(f"{run}_label")), f"{out}/{run}_labels")
+    old, new = (spark.read.parquet(f"{out}/{run}_labels") for run in runs)
+    return kmeans.label_stability(old.join(new, "plant_id"), K)
+
+
 def choose_cluster_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean squared DTW distance of the fit for each k from 2 to 6 (all five fitted in shared rounds)."""
     models = kmeans.fit_many(stored_series(spark, data_dir), list(range(2, 7)), SEED)

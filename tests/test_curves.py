@@ -275,3 +275,39 @@ def test_curve_jobs_work_on_stored_series(spark, sf0001):
     for job in (curve_jobs.dtw_distances_job, curve_jobs.assign_to_reference_curves_job, curve_jobs.dtw_kmeans_job):
         files = job(spark, sf0001).inputFiles()
         assert files and not any("plant_production" in f for f in files)
+
+
+def test_renumbered_clusters_are_stable(spark):
+    moved = [(k, k % 3, (k + 1) % 3) for k in range(9)] + [(9, 0, 0)]
+    labels = spark.createDataFrame(moved, "plant_id BIGINT, old_label INT, new_label INT")
+    got = {r.plant_id: r for r in kmeans.label_stability(labels, 3).collect()}
+    assert [k for k, r in got.items() if r.changed] == [9]
+    assert all(r.new_label == r.old_label for k, r in got.items() if k < 9)
+    assert {r.share_changed for r in got.values()} == {0.1}
+
+
+def test_cluster_label_stability_covers_plants_of_both_runs(spark, sf0001):
+    got = curve_jobs.cluster_label_stability_job(spark, sf0001).collect()
+    assert got and len({r.plant_id for r in got}) == len(got)
+    assert got[0].share_changed == pytest.approx(sum(r.changed for r in got) / len(got))
+
+
+def test_slice_statistics_and_assignment_values(spark, odd_dir):
+    from plantflow.functions.dtw_kernels import distances_to_centres
+
+    values = _all_series(spark, odd_dir)
+    for r in curve_jobs.series_statistics_job(spark, odd_dir).collect():
+        v = values[r.plant_id]
+        assert (r.n_values, r.min_energy, r.max_energy) == (len(v), v.min(), v.max())
+        assert r.mean_energy == pytest.approx(v.mean())
+    references = [values[k] for k in sorted(values)[:3]]
+    assigned = curve_jobs.assign_to_reference_curves_job(spark, odd_dir).collect()
+    assert len(assigned) == len(values)
+    for r in assigned:
+        distances = distances_to_centres([values[r.plant_id]], references)[0]
+        assert r.label == int(np.argmin(distances)) and r.distance == pytest.approx(distances.min())
+    gold = [r for r in gold_table(spark, odd_dir).collect() if r.plant_id == curve_jobs.BUSIEST_PLANT]
+    gold.sort(key=lambda r: [(v is None, 0 if v is None else v) for v in (r.date, r.energy_produced, r.country, r.average_irradiation)])
+    found = sorted(curve_jobs.plant_slice_job(spark, odd_dir).collect(), key=lambda r: r.pos)
+    assert [r.pos for r in found] == list(range(len(gold)))
+    assert [(r.date, r.country) for r in found] == [(r.date, r.country) for r in gold]

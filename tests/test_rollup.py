@@ -98,7 +98,7 @@ def test_missing_column_fails_clearly(spark, scratch_dir):
         read_table(spark, path, schemas.REGISTRY)
 
 
-def test_gold_plan_shuffles_once(spark, sf001):
+def test_gold_plan_broadcasts_a_small_registry(spark, sf001):
     plan = rollup_jobs.gold_table(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
 

@@ -183,6 +183,28 @@ def test_benchmark_item_is_found_with_small_changes(spark):
     assert sorted((r["doc_id"], r["item_id"], r["edits"]) for r in found) == [(1, 5, 0), (2, 5, 2)]
 
 
+def edited(letters: np.ndarray, edits: int) -> np.ndarray:
+    """``letters`` with random changes, insertions and deletions."""
+    changed = letters.tolist()
+    for _ in range(edits):
+        at = DRAW.randrange(len(changed))
+        removed, added = DRAW.choice([(1, 1), (1, 0), (0, 1)])
+        changed[at : at + removed] = DRAW.choices(letters.tolist(), k=added)
+    return np.array(changed, np.uint16)
+
+
+@pytest.mark.parametrize("length", [40, 64, 100, 200])
+def test_benchmark_items_are_found_up_to_the_allowed_edits(length):
+    items = [decontamination.plain_letters(prose(length))[:length] for _ in range(100)]
+    around = [decontamination.plain_letters(prose(40)) for _ in items]
+    for share in (0.05, 0.1, 0.15, 0.2):
+        texts = [np.concatenate([a, edited(item, int(share * length)), a]) for a, item in zip(around, items)]
+        found = {(t, i): e for t, i, e in decontamination._found_in(decontamination.ItemIndex(list(range(100)), items, 0.2), texts)}
+        true = {(n, n): decontamination.edits_within(item, text) for n, (item, text) in enumerate(zip(items, texts))}
+        assert all(found[pair] == true[pair] for pair in true if pair in found)
+        assert sum(pair in found for pair in true) >= decontamination.RECALL * len(true)
+
+
 def test_class_model_is_a_distribution_and_beats_unigrams(spark):
     line = lambda: " ".join(DRAW.choice(w) for w in (["a", "one"], ["red", "green", "blue"], ["cat", "dog"]) * 10)
     table = spark.createDataFrame([(i, line(), i % 5 > 0) for i in range(300)], "doc_id BIGINT, text STRING, learn BOOLEAN")

@@ -9,6 +9,9 @@ and looked up at every character of the documents.
 A shared seed fixes where the item would lie. A lower bound of the edit
 distance there, computed for many places at once, dismisses chance hits; the
 edit distance between the whole item and the text decides on the rest.
+
+A few edits turn one short phrase into another, so the shortest items must
+stand in the text as they are, as whole words.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from plantflow.sources.tables import table_path
 
 RECALL = 0.95  # share of copies with as many edits as allowed, at random places, that must have a seed
 SEEDS = (1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 14, 16, 20, 24, 32)
-SHORTEST = 32
+WHOLE_WORDS = 16  # items with fewer letters are found only unchanged and as whole words
 ITEMS_AT_ONCE = 20_000
 CHARACTERS_AT_ONCE = 1_000_000
 HITS_AT_ONCE = 1_000_000
@@ -46,6 +49,11 @@ def _letter_table() -> np.ndarray:
 
 
 LETTERS = _letter_table()
+#: Letters next to which a word may begin or end: none at all, and those of scripts written without spaces.
+WORD_EDGE = np.zeros(1 << 16, bool)
+WORD_EDGE[0] = True
+for _first, _last in ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x2E80, 0x312F), (0x31A0, 0x9FFF), (0xF900, 0xFAFF)):
+    WORD_EDGE[_first : _last + 1] = True
 
 
 def plain_letters(text: str) -> np.ndarray:
@@ -139,7 +147,7 @@ class ItemIndex:
 
     def __post_init__(self) -> None:
         self.lengths = np.array([len(item) for item in self.items])
-        self.allowed = np.array([int(self.max_edits * len(item)) for item in self.items])
+        self.allowed = np.array([int(self.max_edits * len(item)) if len(item) >= WHOLE_WORDS else 0 for item in self.items])
         by_length: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
         for number, item in enumerate(self.items):
             seed = seed_letters(len(item), int(self.allowed[number]))
@@ -235,6 +243,16 @@ class ItemIndex:
         return best
 
 
+def _whole_words(index: ItemIndex, joined: np.ndarray, items: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Which items may lie at their places without cutting a word; always true of those that may be edited."""
+    fits = np.ones(len(items), bool)
+    short = np.flatnonzero(index.lengths[items] < WHOLE_WORDS)
+    edge = WORD_EDGE[joined]  # the last letter is a gap, and stands before the first one too
+    for at in (places[short], places[short] + index.lengths[items[short]]):
+        fits[short] &= edge[at - 1] | edge[at]
+    return fits
+
+
 def _found_in(index: ItemIndex, texts: list[np.ndarray]) -> list[tuple[int, int, int]]:
     """(text, item, edits) of the items found in ``texts``."""
     gap = np.zeros(2, np.uint16)  # no text or item has two zeros in a row, so no seed reaches over it
@@ -243,6 +261,8 @@ def _found_in(index: ItemIndex, texts: list[np.ndarray]) -> list[tuple[int, int,
     classes = _letter_class(joined)
     stretches: dict[tuple[int, int], list[tuple[int, int]]] = {}
     for items, places in index.places(joined):
+        fits = _whole_words(index, joined, items, places)
+        items, places = items[fits], places[fits]
         order = np.argsort(index.allowed[items], kind="stable")  # parts with as many steps go together
         for rows in np.split(order, range(PLACES_AT_ONCE, len(order), PLACES_AT_ONCE)):
             rows = rows[index.possible(classes, items[rows], places[rows])]
@@ -276,8 +296,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, max_edits: float
 
     An item is found where some stretch of the whole text is within
     ``max_edits`` edits per letter of it, ignoring case, punctuation and white
-    space. Items and texts that are null, empty or shorter than 32 letters
-    match nothing. Of copies with as many edits as allowed, at least 95% are
+    space. Items of fewer than 16 letters are found only unchanged and as whole
+    words. Items and texts without a letter or digit match nothing. Of copies with as many edits as allowed, at least 95% are
     found, and more of those with fewer; exact copies always are. Repeated documents and items are reported each. The
     benchmark is taken in blocks of 20,000 items, each against all documents.
     Other columns are ignored; an empty table gives no rows.
@@ -292,7 +312,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, max_edits: float
                 names = batch.column(0).to_pylist()
                 for number, text in enumerate(batch.column(1)):
                     letters = plain_letters(text.as_py())
-                    if len(letters) >= SHORTEST:
+                    if len(letters):
                         ids.append(names[number])
                         held.append(letters)
                         size += len(letters)
@@ -309,7 +329,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, max_edits: float
     ids, items = [], []
     for row in benchmark.select(F.col("item_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).toLocalIterator():
         letters = plain_letters(row["text"])
-        if len(letters) >= SHORTEST:
+        if len(letters):
             ids.append(row["item_id"])
             items.append(letters)
         if len(items) == ITEMS_AT_ONCE:

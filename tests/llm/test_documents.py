@@ -205,6 +205,18 @@ def test_benchmark_items_are_found_up_to_the_allowed_edits(length):
         assert sum(pair in found for pair in true) >= decontamination.RECALL * len(true)
 
 
+def test_short_benchmark_items_are_found_at_every_place(spark):
+    # Made-up questions and sentences.
+    items = ["Why?", "Who was Ada?", "What is the boiling point?", "Name the largest of the five oceans.", "水在几度沸腾", "一年有多少天", "..."]
+    texts = [f"{prose(9)} {'x' * shift} {item} {prose(9)}" for item in items[:4] for shift in range(1, 9)]
+    texts += ["why", "请问水在几度沸腾呢", "问:一年有多少天?", "whyever whowas ada", "", "!"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id BIGINT, text STRING")
+    found = decontamination.find_benchmark_items(table, benchmark).collect()
+    wanted = [(n, n // 8, 0) for n in range(32)] + [(32, 0, 0), (33, 4, 0), (34, 5, 0)]
+    assert sorted((r["doc_id"], r["item_id"], r["edits"]) for r in found) == wanted
+
+
 def test_class_model_is_a_distribution_and_beats_unigrams(spark):
     line = lambda: " ".join(DRAW.choice(w) for w in (["a", "one"], ["red", "green", "blue"], ["cat", "dog"]) * 10)
     table = spark.createDataFrame([(i, line(), i % 5 > 0) for i in range(300)], "doc_id BIGINT, text STRING, learn BOOLEAN")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantflow.llm.common import stage, tokenizer_file
+from plantflow.llm.common import keyed_rows, stage, tokenizer_file, without_rows
 from plantflow.llm.decontamination import find_benchmark_items
 from plantflow.llm.exact_dedup import drop_exact_copies
 from plantflow.llm.language_id import fitted_on_table, identify_languages
@@ -18,32 +18,35 @@ from plantflow.llm.packing import pack_documents
 from plantflow.sources.tables import table_path
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` whose ``doc_id`` is not in the first column of ``ids``; rows with a null id stay."""
-    gone = ids.toDF("gone_id").distinct()
-    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
-
-
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts in which no learned language is recognised: null, empty or without letters."""
-    found = identify_languages(docs, fitted_on_table(spark, data_dir))
-    return without(docs, found.filter("lang_pred = 'und'").select("doc_id"))
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    found = identify_languages(rows, fitted_on_table(spark, data_dir), "row")
+    return found.filter("lang_pred <> 'und'").select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents with the same text, keep the one with the largest id."""
+    """Of rows with the same text, keep one with the largest id."""
     return drop_exact_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents linked by four fifths of their word shingles, keep the one with the smallest id."""
-    return without(docs, near_duplicates(docs, percent=80).filter("NOT kept").select("doc_id"))
+    rows = keyed_rows(docs)
+    groups = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "row.text"), percent=80)
+    groups = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(rows.select("row_key", "row.doc_id"), "row_key")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    groups = stage(groups.select("component_id", "row_key", order.alias("place")), "near-copy-groups")
+    first = groups.groupBy("component_id").agg(F.min("place").alias("first"), F.count("*").alias("size")).filter("size > 1")
+    return without_rows(rows, groups.join(first, "component_id").filter("row_key <> first.row_key").select("row_key"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
+    rows = keyed_rows(docs)
     benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
-    return without(docs, find_benchmark_items(docs, benchmark).select("doc_id"))
+    found = find_benchmark_items(rows.select(F.col("row_key").alias("doc_id"), "row.text"), benchmark)
+    return without_rows(rows, found.select("doc_id"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -42,6 +42,19 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as the struct ``row``, with a unique ``row_key``, stored so that keys never change.
+
+    Ids may be null or shared by several documents, so rows are dropped by this key.
+    """
+    return stage(docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct("*").alias("row")), "keyed-rows")
+
+
+def without_rows(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """The documents in ``rows``, from ``keyed_rows``, whose key is not in the only column of ``gone``."""
+    return rows.join(gone.toDF("row_key").distinct(), "row_key", "left_anti").select("row.*")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a public vocabulary file, in ``folder`` or the folder TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plantflow.llm.common import read_documents, shuffle_parts, stage
+from plantflow.llm.common import keyed_rows, read_documents, shuffle_parts, stage, without_rows
 
 SAMPLES_PER_RANGE = 30
 
@@ -98,10 +98,10 @@ def mark_exact_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text a row with a larger ``doc_id`` also has."""
-    marked = mark_exact_copies(docs)
-    gone = marked.filter(~F.col("kept")).select(F.col("doc_id").alias("gone_id")).distinct()
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]), "left_anti")
+    """One row of ``docs`` for each distinct text: of those with the largest ``doc_id``, any one."""
+    rows = keyed_rows(docs)
+    marked = mark_exact_copies(rows.select(F.struct("row.doc_id", "row_key").alias("doc_id"), "row.text"))
+    return without_rows(rows, marked.filter(~F.col("kept")).select("doc_id.row_key"))
 
 
 def exact_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from plantflow.llm import class_ngrams, decontamination, exact_dedup, language_id, near_dedup, packing, prefix_counts, quality, token_files
 from plantflow.llm.common import tokenizer_file
 from plantflow.llm.word_encoding import WordEncoder
@@ -151,6 +152,20 @@ def test_largest_id_of_equal_texts_stays(docs):
     assert sorted(r["doc_id"] for r in exact_dedup.drop_exact_copies(docs.filter("doc_id IN (4, 5, 6)")).collect()) == [5, 6]
 
 
+def test_filters_drop_rows_and_not_ids(spark, scratch_dir):
+    near = LONG.replace("the", "that", 3)
+    rows = [(None, "one"), (None, "two"), (None, "two"), (1, "one"), (2, "three"), (2, "one"), (3, "four"), (3, "four")]
+    rows += [(4, LONG), (None, near), (4, "five"), (None, f"six {ITEM}"), (5, f"seven {ITEM}"), (5, "eight"), (6, "12 34"), (6, "nine")]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING").withColumn("lang", F.lit("xx"))
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([(1, ITEM)], "item_id BIGINT, text STRING").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    left = [(None, "two"), (2, "one"), (2, "three"), (3, "four"), (4, LONG), (4, "five"), (5, "eight"), (6, "nine")]
+    for _, function in corpus_pipeline.STAGES[:4]:
+        docs = function(spark, docs, scratch_dir)
+    assert docs.columns == ["doc_id", "text", "lang"]
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in docs.collect()) == sorted((i or 0, t) for i, t in left)
+
+
 def test_copies_across_many_ranges_form_one_group(spark):
     table = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, "same").otherwise(F.col("id").cast("string")).alias("text"))
     found = exact_dedup.mark_exact_copies(table).filter("group_size > 1").select("keep_id", "group_size").distinct().collect()

@@ -8,10 +8,11 @@ beginnings, and in alphabetical order of the reversed words, where it follows
 its own endings. Each walk meets a phrase, its parts and its extensions side
 by side, and keeps no more than one phrase of each length in memory.
 
-Most word pairs are rare and cannot be part of a frequent phrase. A first pass
-counts hashed words and pairs in a table of fixed size, and windows end where
-the table shows that no frequent phrase goes on. Two pairs may share a place
-in the table, which keeps a window longer than needed and changes no count.
+Most runs of words are rare and cannot be part of a frequent phrase. Two first
+passes count hashed runs in tables of fixed size, short runs before longer
+ones, and windows end where the tables show that no frequent phrase goes on.
+Two runs may share a place in a table, which keeps a window longer than needed
+and changes no count.
 """
 
 from __future__ import annotations
@@ -34,12 +35,31 @@ RANGE_BITS, RANGES = 20, 128  # the table has 2^27 places: 16 MB as bits
 COUNTED = "lang STRING, words ARRAY<STRING>, a BIGINT, open BOOLEAN"
 
 
-def _places(words: Words, langs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places in the table of each word and of each pair, and which pairs lie in one piece of text."""
-    own = words.hash ^ langs[words.row]
-    pairs, together = words.runs(2, own)
-    shift = np.uint64(64 - RANGE_BITS - (RANGES - 1).bit_length())
-    return (mix(own) >> shift).astype(np.int64), (pairs >> shift).astype(np.int64), together
+class Windows:
+    """Runs of one to four words, by first word, and which of them may be frequent phrases.
+
+    ``tables`` hold the bits of ``_frequent_places`` for up to two words and
+    for longer runs. Without the table of its size, a run may be frequent if
+    the shorter runs in it are.
+    """
+
+    def __init__(self, words: Words, langs: np.ndarray, tables: list[np.ndarray]):
+        self.own = words.hash ^ langs[words.row]
+        self.places: list[np.ndarray] = []
+        self.open: list[np.ndarray] = []
+        shift = np.uint64(64 - RANGE_BITS - (RANGES - 1).bit_length())
+        for size in range(1, 2 * len(tables) + 3):
+            hashes, whole = words.runs(size, self.own)
+            places = (hashes >> shift).astype(np.int64)
+            if size > 1:
+                whole &= self.open[-1][: len(whole)] & self.open[-1][1 : len(whole) + 1]
+            if size <= 2 * len(tables):
+                table = tables[(size - 1) // 2]
+                whole &= (table[places >> 3] >> (7 - (places & 7)).astype(np.uint8)) & 1 == 1
+            self.places.append(places)
+            self.open.append(whole)
+            if size == LONGEST:
+                break
 
 
 def _language_hashes(langs: pa.Array) -> np.ndarray:
@@ -48,15 +68,20 @@ def _language_hashes(langs: pa.Array) -> np.ndarray:
     return np.array([xxh3_64_intdigest(lang) for lang in langs.to_pylist()], np.uint64)
 
 
-def _frequent_places(texts: DataFrame, least: int) -> np.ndarray:
-    """Bits of the table's places that hold at least ``least`` occurrences; its size does not depend on the input."""
+def _frequent_places(texts: DataFrame, least: int, tables: list[np.ndarray]) -> np.ndarray:
+    """Bits of a table's places that hold at least ``least`` occurrences; its size does not depend on the input.
+
+    It counts runs of one and two words, or given their table, of three and four.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(tables)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = _language_hashes(batch.column(0))
             for low, high, words in hashed_words(batch.column(1), KINDS):
-                single, pairs, together = _places(words, langs[low:high])
-                places, counts = np.unique(np.concatenate([single, pairs[together]]), return_counts=True)
+                windows = Windows(words, langs[low:high], shared.value)
+                found = [places[open_] for places, open_ in zip(windows.places[-2:], windows.open[-2:])]
+                places, counts = np.unique(np.concatenate(found), return_counts=True)
                 counts = np.minimum(counts, least).astype(np.uint8 if least < 256 else np.int64)
                 cuts = np.searchsorted(places, np.arange(RANGES + 1) << RANGE_BITS)
                 used = np.flatnonzero(np.diff(cuts))
@@ -96,28 +121,20 @@ def _windows(texts: DataFrame, least: int) -> DataFrame:
 
     The window without words occurs once for each word of the language.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(_frequent_places(texts, least))
+    short = _frequent_places(texts, least, [])
+    shared = texts.sparkSession.sparkContext.broadcast([short, _frequent_places(texts, least, [short])])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
-
-        def frequent(places: np.ndarray) -> np.ndarray:
-            return (table[places >> 3] >> (7 - (places & 7)).astype(np.uint8)) & 1 == 1
-
         for batch in batches:
             names, langs = batch.column(0), _language_hashes(batch.column(0))
             for low, high, words in hashed_words(batch.column(1), KINDS):
-                single, pairs, together = _places(words, langs[low:high])
-                open_ = np.zeros((LONGEST, len(single) + LONGEST), bool)
-                open_[0, : len(single)] = frequent(single)
-                goes_on = np.zeros(len(single) + LONGEST, bool)
-                goes_on[: len(pairs)] = together & frequent(pairs)
-                for size in range(1, LONGEST):
-                    open_[size] = open_[size - 1] & np.roll(goes_on, 1 - size)
-                size = open_[:, : len(single)].sum(axis=0)
+                windows = Windows(words, langs[low:high], shared.value)
+                size = np.zeros(len(words.hash), np.int64)
+                for open_ in windows.open:
+                    size[: len(open_)] += open_
                 first = np.flatnonzero(size)
                 size = size[first]
-                own = np.concatenate([words.hash ^ langs[low:high][words.row], np.zeros(LONGEST, np.uint64)])
+                own = np.concatenate([windows.own, np.zeros(LONGEST, np.uint64)])
                 key = size.astype(np.uint64)
                 for at in range(LONGEST):
                     key = mix(key * np.uint64(31) + np.where(size > at, own[first + at], 0))

@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 WORD, BLANK, MARK = 0, 1, 2
 
 _draw = np.random.default_rng(11)

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantflow.functions.sizing import bounded_broadcast
 from plantflow.llm.common import read_documents, shuffle_parts, stage, with_text
 from plantflow.llm.components import connected_components
 from plantflow.llm.near_dedup import confirmed_links
@@ -197,6 +198,8 @@ def jaccard_groups(docs: DataFrame, percent: int = 90) -> DataFrame:
                 yield pa.record_batch([part.column(0), part.column(2), pa.array(sets, pa.binary())], names=["doc_id", "family", "shingles"])
 
     families = connected_components(_candidates(usable)).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
+    # Few documents have candidates; sending their ids around saves a shuffle of all texts.
+    families = bounded_broadcast(stage(families, "families"))
     texts = with_text(docs).withColumn("doc_id", F.col("doc_id").cast("long")).join(families, "doc_id")
     sets = texts.select("doc_id", "text", "family").mapInArrow(with_sets, "doc_id BIGINT, family BIGINT, shingles BINARY")
     # Of equal sets one is enough, and a family of one set needs no comparison.

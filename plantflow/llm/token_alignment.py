@@ -33,9 +33,11 @@ from plantflow.llm.word_encoding import byte_letters
 
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 PIECE_STEPS = 64
-PART_CHARS = 2 << 20
+PART_CHARS = 1 << 20
 BLOCK_CHARS = 64 << 20
-KEPT_BYTES = 128 << 20
+KEPT_BYTES = 96 << 20
+WORD_OVERHEAD = 400  # bytes that Python takes to remember a word besides its contents
+WORDS_AT_ONCE = 20_000
 COLUMNS = {
     "block": "BIGINT", "words": "BINARY", "doc_id": "BIGINT", "n_a": "BIGINT", "n_b": "BIGINT", "n_groups": "BIGINT", "n_links": "BIGINT",
     "groups_sha256": "STRING", "starts": "BINARY", "which": "BINARY", "pairs": "ARRAY<BIGINT>", "held": "ARRAY<BIGINT>",
@@ -147,13 +149,13 @@ class Aligner:
         self.known.update(zip(words, range(len(self.texts), len(self.texts) + len(words))))
         self.texts += texts
         self.sizes = np.vstack([self.sizes, np.stack([a_size, b_size, groups, links, changed], axis=1)])
-        self.kept_bytes += len(pairs) + sum(map(len, texts)) + sum(map(len, words))
+        self.kept_bytes += len(pairs) + sum(map(len, texts)) + sum(map(len, words)) + WORD_OVERHEAD * len(words)
 
     def places(self, texts: list[list[str]]) -> np.ndarray:
         """Place of each word of all texts, in order, among those remembered."""
         new = list(set(chain.from_iterable(texts)).difference(self.known))
-        if new:
-            self.learn(new)
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            self.learn(new[at : at + WORDS_AT_ONCE])
         return np.fromiter(map(self.known.__getitem__, chain.from_iterable(texts)), np.int64)
 
 

@@ -14,6 +14,7 @@ from plantflow.functions.sizing import collect_bounded, spread_by
 from plantflow.operators import dtw, kmeans, pairwise, series
 from plantflow.plans.rollup_jobs import INCREMENTAL_CUTOFF, gold_table, load_inputs
 from plantflow.operators.rollup import daily_production, plant_registry
+from plantflow.sources.published import publish, read_published
 from plantflow.sources import read_table, run_folder, schemas, write_table
 
 # The plant that sends the most readings in the project's data.
@@ -83,12 +84,15 @@ def dtw_kmeans_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(s)
 
 
-def cluster_stored_gold(spark: SparkSession, gold_path: str, predictions_path: str) -> DataFrame:
-    """The clustering job: read stored gold, label it, replace the predictions table."""
-    gold = read_table(spark, gold_path, schemas.GOLD)
+def labelled_gold(gold: DataFrame) -> DataFrame:
+    """Gold rows with the label of their plant's curve cluster."""
     s = series.plant_daily_series(gold).checkpoint()
-    model = kmeans.DTWKMeans(k=K, seed=SEED).fit(s)
-    write_table(kmeans.cluster_gold(gold, model, s), predictions_path)
+    return kmeans.cluster_gold(gold, kmeans.DTWKMeans(k=K, seed=SEED).fit(s), s)
+
+
+def cluster_stored_gold(spark: SparkSession, gold_path: str, predictions_path: str) -> DataFrame:
+    """The clustering job: read stored gold, label it, write the predictions table."""
+    write_table(labelled_gold(read_table(spark, gold_path, schemas.GOLD)), predictions_path)
     return read_table(spark, predictions_path, schemas.PREDICTIONS)
 
 
@@ -99,17 +103,15 @@ def cluster_plants_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rollup_and_cluster(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """The scheduled run: roll up into ``out_dir/gold``, then cluster into ``out_dir/predictions``.
+    """The scheduled run: roll up and publish ``out_dir/gold``, then cluster and publish ``out_dir/predictions``.
 
-    Gold is first written to a staging folder of this run, so a roll-up that
-    fails (bad input, a failing task) leaves the published gold and
-    predictions as they were, and clustering does not start.
+    A roll-up that fails (bad input, a failing task) leaves the published gold
+    and predictions as they were, and clustering does not start.
     """
-    staging = f"{run_folder(spark, 'rollup_and_cluster')}/gold"
-    write_table(daily_production(*load_inputs(spark, data_dir)), staging)
-    gold_path = f"{out_dir.rstrip('/')}/gold"
-    write_table(read_table(spark, staging, schemas.GOLD), gold_path)
-    return cluster_stored_gold(spark, gold_path, f"{out_dir.rstrip('/')}/predictions")
+    gold_path, predictions_path = (f"{out_dir.rstrip('/')}/{name}" for name in ("gold", "predictions"))
+    publish(gold_table(spark, data_dir), gold_path)
+    publish(labelled_gold(read_published(spark, gold_path, schemas.GOLD)), predictions_path)
+    return read_published(spark, predictions_path, schemas.PREDICTIONS)
 
 
 def rollup_and_cluster_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,12 +29,13 @@ def _declared(ddl: str) -> T.StructType:
     return T._parse_datatype_string(ddl)
 
 
-def check_columns(spark: SparkSession, path: str, ddl: str) -> None:
+def check_columns(spark: SparkSession, path: str | list[str], ddl: str) -> None:
     """Raise MissingColumnError if the Parquet files at ``path`` lack a declared column.
 
     Only the file footers are read, so the check costs one small listing job.
     """
-    stored = {f.name for f in spark.read.parquet(path).schema.fields}
+    paths = [path] if isinstance(path, str) else path
+    stored = {f.name for f in spark.read.parquet(*paths).schema.fields}
     missing = [f.name for f in _declared(ddl).fields if f.name not in stored]
     if missing:
         raise MissingColumnError(
@@ -43,7 +44,8 @@ def check_columns(spark: SparkSession, path: str, ddl: str) -> None:
         )
 
 
-def _status(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as its own object."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -52,21 +54,21 @@ def _status(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True if ``path`` exists on its Hadoop file system."""
-    fs, hpath = _status(spark, path)
+    fs, hpath = file_system(spark, path)
     return fs.exists(hpath)
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
     """True if ``path`` names a directory on its Hadoop file system."""
-    fs, hpath = _status(spark, path)
+    fs, hpath = file_system(spark, path)
     return fs.getFileStatus(hpath).isDirectory()
 
 
-def read_table(spark: SparkSession, path: str, ddl: str, check: bool = True) -> DataFrame:
-    """Read Parquet at ``path`` with the declared schema ``ddl``."""
+def read_table(spark: SparkSession, path: str | list[str], ddl: str, check: bool = True) -> DataFrame:
+    """Read Parquet at ``path``, or at several paths, with the declared schema ``ddl``."""
     if check:
         check_columns(spark, path, ddl)
-    return spark.read.schema(ddl).parquet(path)
+    return spark.read.schema(ddl).parquet(*([path] if isinstance(path, str) else path))
 
 
 def read_plant_minute(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantflow.operators import fleet, quality, reports
+from plantflow.operators import fleet, forecasts, quality, reports
 from plantflow.operators.rollup import plant_registry
 from plantflow.plans.rollup_jobs import gold_table, load_inputs
 from plantflow.sources import read_plant_hour, read_plant_minute, read_readings, run_folder, write_table
@@ -128,3 +128,11 @@ def clean_plant_registry_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def underperforming_plants_job(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = plant_registry(read_plant_minute(spark, data_dir), read_plant_hour(spark, data_dir))
     return fleet.underperforming_plants(plant_capacity_factor_job(spark, data_dir), fleet.clean_registry(registry))
+
+
+def forecast_plant_energy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plant's daily energy in the coming week, stored as a table and returned as stored."""
+    folder = run_folder(spark, "forecast_plant_energy")
+    write_table(forecasts.daily_histories(gold_table(spark, data_dir)), f"{folder}/histories")
+    write_table(forecasts.forecast_daily_energy(spark.read.parquet(f"{folder}/histories")), f"{folder}/forecasts")
+    return spark.read.parquet(f"{folder}/forecasts")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plantflow.functions.models import KernelSVM, LinearModel
-from plantflow.operators import scoring
+from plantflow.operators import custom_models, scoring
 from plantflow.operators.training import training_rows
 from plantflow.sources import (
     read_linear_model,
@@ -19,6 +19,7 @@ from plantflow.sources import (
     read_svm_pairs,
     read_svm_support,
     run_folder,
+    schemas,
     write_table,
 )
 
@@ -101,3 +102,17 @@ def evaluate_species_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def species_feature_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.species_feature_summary(read_samples(spark, data_dir), linear_model(spark, data_dir))
+
+
+def score_envelope_files(
+    spark: SparkSession, requests: str, model: str, responses: str, class_names: tuple[str, ...], width: int = 4
+) -> DataFrame:
+    """Answer the JSON envelopes in the folder ``requests`` with the saved model at ``model``; write ``responses``.
+
+    Files hold one JSON object per line. An object that is not an envelope
+    gets status 400 and a null id.
+    """
+    envelopes = spark.read.schema(schemas.ENVELOPES).json(requests)
+    answers = custom_models.score_envelopes(envelopes, custom_models.saved_model(spark, model), class_names, width)
+    write_table(answers, responses)
+    return spark.read.parquet(responses)

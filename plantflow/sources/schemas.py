@@ -24,6 +24,11 @@ REQUESTS = (
     "headers MAP<STRING, STRING>, is_base64_encoded BOOLEAN, body STRING"
 )
 
+ENVELOPES = (
+    "body STRING, path STRING, headers MAP<STRING, STRING>, httpMethod STRING, isBase64Encoded BOOLEAN, "
+    "requestContext STRUCT<requestId: STRING>"
+)
+
 SAMPLES = (
     "sample_id BIGINT, sepal_length DOUBLE, sepal_width DOUBLE, petal_length DOUBLE, "
     "petal_width DOUBLE, species STRING"

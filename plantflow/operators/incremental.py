@@ -1,19 +1,9 @@
-"""Keeping a stored gold table current without recomputing its history.
-
-Gold is stored partitioned by UTC day (``day``; null for rows without a
-date). Both operations here rewrite only the day partitions they change,
-with Spark's dynamic partition overwrite:
-
-* ``merge_new_readings`` finds the plant-days that gained readings since
-  the last run, recomputes just those groups from all of their readings,
-  drops the "no readings" row of a plant once it reports, and replaces the
-  touched days. A received-at high-water mark, stored beside the table,
-  makes a repeated merge without new readings a no-op.
-* ``backfill_days`` recomputes gold for a range of days from all readings
-  of those days and replaces exactly those partitions.
-
-The rows to write are checkpointed before the overwrite, because they are
-computed from the partitions being replaced.
+"""Recomputing a range of days in a gold table partitioned by day.
+
+``backfill_days`` computes gold for the days from all of their readings and
+replaces exactly those partitions (``day``; null for rows without a date)
+with Spark's dynamic partition overwrite. The new rows are checkpointed first.
+Gold that is updated all the time is kept by ``gold_changes`` instead.
 """
 
 from __future__ import annotations
@@ -23,9 +13,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantflow.functions.columns import truncate_time, utc_date
-from plantflow.operators.rollup import GOLD_COLUMNS, period_sums, reporting_rollup, rollup
-from plantflow.sources.tables import empty_partitions, overwrite_partitions, path_exists, shared_root
+from plantflow.functions.columns import utc_date
+from plantflow.operators.rollup import GOLD_COLUMNS, period_sums, reporting_rollup
+from plantflow.sources.tables import empty_partitions, overwrite_partitions, shared_root
 
 UTC = dt.timezone.utc
 
@@ -57,88 +47,6 @@ def replace_days(path: str, gold: DataFrame, in_scope: Column) -> None:
     empty_partitions(spark, path, "day", [r[0] for r in set(before) - set(after)])
 
 
-def _state_path(path: str) -> str:
-    return f"{path.rstrip('/')}_state"
-
-
-def save_high_water(spark: SparkSession, path: str, received_before: dt.datetime) -> None:
-    spark.createDataFrame([(received_before,)], "received_before TIMESTAMP").write.mode("overwrite").parquet(
-        _state_path(path)
-    )
-
-
-def load_high_water(spark: SparkSession, path: str) -> dt.datetime | None:
-    state = _state_path(path)
-    if not path_exists(spark, state):
-        return None
-    return spark.read.parquet(state).first()[0]
-
-
-def initial_load(
-    spark: SparkSession, path: str, registry: DataFrame, readings: DataFrame, received_before: dt.datetime
-) -> None:
-    """First run: gold from readings received before ``received_before``."""
-    seen = readings.where(F.col("received_at") < F.lit(received_before))
-    store_gold(rollup(registry, seen), path)
-    save_high_water(spark, path, received_before)
-
-
-def merge_new_readings(spark: SparkSession, path: str, registry: DataFrame, readings: DataFrame) -> int:
-    """Merge readings received since the last run into the stored gold; returns touched plant-days."""
-    shared_root(spark)
-    since = load_high_water(spark, path)
-    arrived = readings.where(F.col("plant_id").isNotNull())
-    if since is not None:
-        arrived = arrived.where(F.col("received_at") >= F.lit(since))
-    latest = arrived.agg(F.max("received_at")).first()[0]
-    if latest is None:
-        return 0
-    truncated = truncate_time(readings, "date", "day")
-    touched = (
-        arrived.select("plant_id", truncate_time(arrived, "date", "day").alias("date")).distinct().checkpoint()
-    )
-    days = [r[0] for r in touched.select(utc_date(F.col("date")).alias("d")).distinct().collect()]
-    dated_days = [d for d in days if d is not None]
-    in_reach = F.col("date").isNull()
-    if dated_days:
-        start, stop = _day_bounds(min(dated_days), max(dated_days))
-        in_reach = in_reach | ((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(stop)))
-    keyed = readings.where(F.col("plant_id").isNotNull() & in_reach).withColumn("_d", truncated)
-    hit = keyed.join(
-        touched.withColumnRenamed("date", "_t").withColumnRenamed("plant_id", "_p"),
-        (F.col("plant_id") == F.col("_p")) & F.col("_d").eqNullSafe(F.col("_t")),
-        "left_semi",
-    )
-    recomputed = reporting_rollup(registry, period_sums(hit.drop("_d"), "day"))
-
-    stored = spark.read.parquet(path)
-    in_scope = F.col("day").isNull()
-    if dated_days:
-        in_scope = in_scope | F.col("day").isin(dated_days)
-    affected = stored.where(in_scope).select(*GOLD_COLUMNS)
-    replaced = affected.join(
-        touched.withColumnRenamed("date", "_t").withColumnRenamed("plant_id", "_p"),
-        (F.col("plant_id") == F.col("_p")) & F.col("date").eqNullSafe(F.col("_t")),
-        "left_anti",
-    )
-    reporting_plants = touched.select("plant_id").distinct()
-    undated_plants = (
-        readings.where(F.col("plant_id").isNotNull() & F.col("date").isNull()).select("plant_id").distinct()
-    )
-    silent = (
-        replaced.where(F.col("date").isNull())
-        .join(reporting_plants, "plant_id", "left_semi")
-        .join(undated_plants, "plant_id", "left_anti")
-    )
-    kept = replaced.join(
-        silent.select("plant_id", F.lit(True).alias("_silent")), "plant_id", "left"
-    ).where(F.col("date").isNotNull() | F.col("_silent").isNull())
-    merged = with_day(kept.select(*GOLD_COLUMNS).unionByName(recomputed)).checkpoint()
-    replace_days(path, merged, in_scope)
-    save_high_water(spark, path, latest + dt.timedelta(microseconds=1))
-    return touched.count()
-
-
 def _day_bounds(first_day: dt.date, last_day: dt.date) -> tuple[dt.datetime, dt.datetime]:
     """Start of the first UTC day and end of the last."""
     return dt.datetime.combine(first_day, dt.time(), UTC), dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time(), UTC)

@@ -198,6 +198,7 @@ def gold_energy_balance(
         F.when(g.isNull() & r.isNull(), True)
         .when(F.isnan(g) & F.isnan(r), True)
         .when(F.isnan(g) | F.isnan(r), False)
+        .when(g == n * r, True)  # also where both are infinite
         .otherwise(F.coalesce(F.abs(g - n * r) <= F.lit(1e-6) * F.greatest(F.lit(1.0), F.abs(g)), F.lit(False)))
     )
     return (

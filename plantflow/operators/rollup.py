@@ -68,15 +68,12 @@ def reporting_rollup(
     )
 
 
-def rollup_from_sums(
-    registry: DataFrame, sums: DataFrame, broadcast_rows: int = BROADCAST_ROWS
-) -> DataFrame:
-    """Gold rows from per-``(plant_id, date)`` energy sums and the registry."""
-    reg = registry.select(*REGISTRY_COLUMNS)
-    matched = reporting_rollup(reg, sums, broadcast_rows)
+def silent_plants(registry: DataFrame, sums: DataFrame) -> DataFrame:
+    """Gold rows, without date and energy, of registered plants that ``sums`` does not mention."""
     reporting = sums.select("plant_id").distinct()
-    silent = (
-        reg.join(reporting, "plant_id", "left_anti")
+    return (
+        registry.select(*REGISTRY_COLUMNS)
+        .join(reporting, "plant_id", "left_anti")
         .distinct()
         .select(
             "country",
@@ -86,7 +83,13 @@ def rollup_from_sums(
             F.lit(None).cast(sums.schema["energy_produced"].dataType).alias("energy_produced"),
         )
     )
-    return matched.unionByName(silent)
+
+
+def rollup_from_sums(
+    registry: DataFrame, sums: DataFrame, broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
+    """Gold rows from per-``(plant_id, date)`` energy sums and the registry."""
+    return reporting_rollup(registry, sums, broadcast_rows).unionByName(silent_plants(registry, sums))
 
 
 def rollup(

@@ -60,13 +60,15 @@ class UnbalancedGoldError(RuntimeError):
 
 
 def gold_energy_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-plant energy balance of the roll-up; fails if any plant is unbalanced."""
+    """Per-plant energy balance of the roll-up, stored as a table; the run then fails if any plant is unbalanced."""
     minute, hour, readings = load_inputs(spark, data_dir)
     gold = gold_table(spark, data_dir)
-    balance = quality.gold_energy_balance(minute, hour, readings, gold).checkpoint()
+    path = f"{run_folder(spark, 'gold_energy_balance')}/balance"
+    write_table(quality.gold_energy_balance(minute, hour, readings, gold), path)
+    balance = spark.read.parquet(path)
     bad = balance.where("NOT balanced").limit(5).collect()
     if bad:
-        raise UnbalancedGoldError(f"gold is unbalanced for plants {[r.plant_id for r in bad]}")
+        raise UnbalancedGoldError(f"gold is unbalanced for plants {[r.plant_id for r in bad]}; see the report at {path}")
     return balance
 
 

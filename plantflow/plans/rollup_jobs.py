@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantflow.operators import incremental, rollup
+from plantflow.operators import gold_changes, incremental, rollup
 from plantflow.sources import (
     read_plant_hour,
     read_plant_minute,
@@ -21,6 +21,7 @@ from plantflow.sources import (
     read_table,
     run_folder,
     schemas,
+    shared_root,
     write_table,
 )
 
@@ -85,10 +86,11 @@ def daily_production_incremental_job(spark: SparkSession, data_dir: str) -> Data
     minute, hour, readings = load_inputs(spark, data_dir)
     registry = rollup.plant_registry(minute, hour)
     path = f"{run_folder(spark, 'daily_production_incremental')}/gold"
-    incremental.initial_load(spark, path, registry, readings, INCREMENTAL_CUTOFF)
-    incremental.merge_new_readings(spark, path, registry, readings)
-    incremental.merge_new_readings(spark, path, registry, readings)
-    return incremental.read_gold(spark, path)
+    shared_root(spark)
+    gold_changes.initial_load(registry, readings, path, INCREMENTAL_CUTOFF)
+    gold_changes.merge_new_readings(registry, readings, path)
+    gold_changes.merge_new_readings(registry, readings, path)
+    return gold_changes.read_gold(spark, path)
 
 
 def backfill_gold_days_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,10 +56,12 @@ def write_part(df: DataFrame, path: str) -> str:
     return part
 
 
-def switch(spark: SparkSession, path: str, parts: list[str], note: dict | None = None) -> Version:
-    """Make ``parts`` the next version of the table; fails if another writer was faster."""
-    last = version(spark, path)
-    new = Version(last.number + 1 if last else 1, parts, note or {})
+def switch(spark: SparkSession, path: str, parts: list[str], note: dict | None = None, after: int | None = None) -> Version:
+    """Make ``parts`` the version after number ``after``, or after the latest; fails if another writer was faster."""
+    if after is None:
+        last = version(spark, path)
+        after = last.number if last else 0
+    new = Version(after + 1, parts, note or {})
     fs, target = file_system(spark, _version_file(path, new.number))
     _, draft = file_system(spark, f"{path.rstrip('/')}/drafts/{uuid.uuid4().hex}")
     out = fs.create(draft)

@@ -9,24 +9,6 @@ import os
 
 import duckdb
 
-TABLES = [
-    "plant_minute",
-    "plant_hour",
-    "plant_production",
-    "plant_capacity",
-    "scoring_requests",
-    "flower_samples",
-    "species_model",
-    "svm_support",
-    "svm_pairs",
-    "customer",
-    "nation",
-    "events",
-    "embeddings",
-    "lineitem",
-]
-
-
 class DuckTables:
     """DuckDB connections with each table of a data folder as a view."""
 
@@ -37,15 +19,10 @@ class DuckTables:
         if data_dir not in self._cons:
             con = duckdb.connect()
             con.execute("SET TimeZone = 'UTC'")
-            for t in TABLES:
-                path = os.path.join(data_dir, f"{t}.parquet")
-                if os.path.isdir(path):
-                    src = f"{path}/**/*.parquet"
-                elif os.path.exists(path):
-                    src = path
-                else:
-                    continue
-                con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{src}')")
+            for path in glob.glob(os.path.join(data_dir, "*.parquet")):
+                name = os.path.basename(path).removesuffix(".parquet")
+                src = f"{path}/**/*.parquet" if os.path.isdir(path) else path
+                con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{src}')")
             self._cons[data_dir] = con
         return self._cons[data_dir]
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from plantflow.operators import rollup
 from plantflow.plans import rollup_jobs
@@ -111,22 +112,31 @@ def _partition_files(path):
 
 
 def test_incremental_merge_equals_full_rollup(spark, odd_dir, duck, scratch_dir):
-    from plantflow.operators import incremental
+    from plantflow.operators import gold_changes
+    from plantflow.sources.published import read_published, version
 
     minute, hour, readings = rollup_jobs.load_inputs(spark, odd_dir)
     registry = rollup.plant_registry(minute, hour)
     path = f"{scratch_dir}/gold"
-    incremental.initial_load(spark, path, registry, readings, rollup_jobs.INCREMENTAL_CUTOFF)
-    before = _partition_files(path)
-    touched = incremental.merge_new_readings(spark, path, registry, readings)
+    gold_changes.initial_load(registry, readings, path, rollup_jobs.INCREMENTAL_CUTOFF)
+    first = version(spark, path)
+    touched = gold_changes.merge_new_readings(registry, readings, path)
     assert touched > 0
-    after = _partition_files(path)
-    untouched = [f for f in before if f in after and after[f] == before[f]]
-    assert untouched, "some day partitions should be left as they were"
-    assert_same_rows(incremental.read_gold(spark, path), duck, odd_dir, rollup.DAILY_PRODUCTION_SQL)
-    again = _partition_files(path)
-    assert incremental.merge_new_readings(spark, path, registry, readings) == 0
-    assert _partition_files(path) == again
+    second = version(spark, path)
+    assert second.parts[: len(first.parts)] == first.parts, "stored rows should be left as they were"
+    # Only plant-days that gained readings are written, and rows of plants that were silent until then.
+    late = readings.where(F.col("received_at") >= F.lit(rollup_jobs.INCREMENTAL_CUTOFF))
+    expected = {(r.plant_id, r.date) for r in rollup.period_sums(late, "day").collect()}
+    written = read_published(spark, path, gold_changes.CHANGES).where("revision = 2")
+    assert {(r.plant_id, r.date) for r in written.where("state = 'reported'").collect()} <= expected
+    assert {r.plant_id for r in written.where("state = 'gone'").collect()} <= {plant for plant, _ in expected}
+    assert_same_rows(gold_changes.read_gold(spark, path), duck, odd_dir, rollup.DAILY_PRODUCTION_SQL)
+    assert gold_changes.merge_new_readings(registry, readings, path) == 0
+    assert version(spark, path) == second
+    gold_changes.compact(spark, path)
+    assert len(version(spark, path).parts) == 1
+    assert_same_rows(gold_changes.read_gold(spark, path), duck, odd_dir, rollup.DAILY_PRODUCTION_SQL)
+    assert gold_changes.merge_new_readings(registry, readings, path) == 0
 
 
 def test_incremental_job_matches_sql(spark, sf001, duck):
@@ -152,7 +162,7 @@ def test_backfill_replaces_only_its_week(spark, odd_dir, duck, scratch_dir):
 
 
 def test_emptied_days_leave_no_stale_gold(spark, scratch_dir):
-    from plantflow.operators import incremental
+    from plantflow.operators import gold_changes, incremental
 
     utc = dt.timezone.utc
     # Plants and readings made up for the test: plant 2 is silent in the first run.
@@ -165,13 +175,15 @@ def test_emptied_days_leave_no_stale_gold(spark, scratch_dir):
     readings = spark.createDataFrame(first + later, ddl)
     path = f"{scratch_dir}/gold"
 
-    def stored():
-        return sorted((r.plant_id, r.date and r.date.day, r.energy_produced) for r in incremental.read_gold(spark, path).collect())
+    def stored(table=incremental, path=path):
+        return sorted((r.plant_id, r.date and r.date.day, r.energy_produced) for r in table.read_gold(spark, path).collect())
 
-    incremental.initial_load(spark, path, registry, readings, rollup_jobs.INCREMENTAL_CUTOFF)
-    assert (2, None, None) in stored()
-    incremental.merge_new_readings(spark, path, registry, readings)
-    assert stored() == [(1, 1, 1.5), (1, 2, 3.0), (2, 2, 7.0)]
+    changes = f"{scratch_dir}/changes"
+    gold_changes.initial_load(registry, readings, changes, rollup_jobs.INCREMENTAL_CUTOFF)
+    assert (2, None, None) in stored(gold_changes, changes)
+    gold_changes.merge_new_readings(registry, readings, changes)
+    assert stored(gold_changes, changes) == [(1, 1, 1.5), (1, 2, 3.0), (2, 2, 7.0)]
+    incremental.store_gold(gold_changes.read_gold(spark, changes), path)
     corrected = readings.where("day(date) = 2")
     incremental.backfill_days(spark, path, registry, corrected, dt.date(2024, 4, 1), dt.date(2024, 4, 1))
     assert stored() == [(1, 2, 3.0), (2, 2, 7.0)]

@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plantflow.functions.sizing import bounded_broadcast
 from plantflow.llm.common import read_documents, stage, tokenizer_file, with_text
 from plantflow.llm.word_encoding import shared_encoder
 
@@ -125,7 +126,8 @@ def pack_documents(
                 offset[rows] = found[:, 4]
             yield frame.drop(columns="rank").assign(sequence_id=sequence, offset=offset)
 
-    ranked = pieces.join(offsets, ["length", "task"]).select(
+    # Sending the counts around keeps the token ids out of a shuffle.
+    ranked = pieces.join(bounded_broadcast(offsets), ["length", "task"]).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "ids", (F.col("nth") + F.col("before")).alias("rank")
     )
     kept = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids_crc32 BIGINT, ids BINARY"

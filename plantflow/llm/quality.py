@@ -129,8 +129,8 @@ class AttentionClassifier:
 
 
 def _hash_range() -> Column:
-    """The first 16 bits of a text's hash, in the order of the hashes."""
-    return F.shiftright(F.xxhash64("text"), 48)
+    """The first 16 bits of ``text_hash``, in the order of the hashes."""
+    return F.shiftright("text_hash", 48)
 
 
 def _smallest_hashes(known: DataFrame, rows_per_label: int) -> tuple[dict[int, int], dict[int, int]]:
@@ -149,12 +149,35 @@ def _smallest_hashes(known: DataFrame, rows_per_label: int) -> tuple[dict[int, i
     return last_range, totals
 
 
-def train_quality(labelled: DataFrame, texts_per_label: int = 2000) -> AttentionClassifier | None:
+def _first_hashes(known: DataFrame, rows_per_label: int) -> tuple[DataFrame, dict[int, int]]:
+    """The ``rows_per_label`` rows of each label with the smallest ``text_hash``, and each label's number of rows."""
+    last_range, totals = _smallest_hashes(known, rows_per_label)
+    in_reach = [(F.col("quality") == label) & (_hash_range() <= last) for label, last in last_range.items()]
+    nth = F.row_number().over(Window.partitionBy("quality").orderBy("text_hash"))
+    first = known.filter(reduce(or_, in_reach, F.lit(False))).withColumn("nth", nth).filter(F.col("nth") <= rows_per_label)
+    return first.drop("nth"), totals
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, texts_per_label: int = 2000) -> tuple[DataFrame, dict[int, int]]:
+    """The texts that ``train_quality`` would choose among all labelled documents, and each label's number of rows.
+
+    Only ids, hashes and labels are joined; texts are fetched for the chosen
+    documents alone. Other columns of both tables are ignored.
+    """
+    hashed = with_text(docs).select("doc_id", F.xxhash64("text").alias("text_hash"))
+    known = labels.filter(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int").alias("quality"))
+    chosen, totals = _first_hashes(hashed.join(known, "doc_id"), texts_per_label)
+    return with_text(docs).join(F.broadcast(chosen), "doc_id").select("text", "quality"), totals
+
+
+def train_quality(
+    labelled: DataFrame, texts_per_label: int = 2000, totals: dict[int, int] | None = None
+) -> AttentionClassifier | None:
     """Fit on ``text`` and ``quality`` (0 or 1) of ``labelled``; None if no row has both a text and a label.
 
     The fit uses at most ``texts_per_label`` whole texts of each label, those
     with the smallest hash, and weighs the labels as they occur among all
-    labelled rows.
+    labelled rows, or as ``totals`` says where ``labelled`` is already a choice.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,14 +188,8 @@ def train_quality(labelled: DataFrame, texts_per_label: int = 2000) -> Attention
     known = labelled.filter(F.col("quality").isin(0, 1)).select(
         F.col("quality").cast("int"), F.coalesce("text", F.lit("")).alias("text")
     )
-    last_range, totals = _smallest_hashes(known, texts_per_label)
-    in_reach = [(F.col("quality") == label) & (_hash_range() <= last) for label, last in last_range.items()]
-    by_hash = Window.partitionBy("quality").orderBy(F.xxhash64("text"), "text")
-    sample = (
-        known.filter(reduce(or_, in_reach, F.lit(False)))
-        .withColumn("nth", F.row_number().over(by_hash))
-        .filter(F.col("nth") <= texts_per_label)
-    )
+    sample, counted = _first_hashes(known.withColumn("text_hash", F.xxhash64("text")), texts_per_label)
+    totals = totals or counted
     rows = sample.select("quality", "text").mapInArrow(encode, "quality INT, features BINARY").collect()
     if not rows:
         return None
@@ -210,7 +227,8 @@ def quality_job(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> D
     """Score every document; labels of the quarter marked ``held_out`` are never looked at."""
     docs = read_documents(spark, data_dir)
     labels = spark.read.parquet(table_path(data_dir, "labels")).filter(hash_remainder("doc_id", 4) != 2)
-    scored = score_quality(docs, train_quality(docs.join(labels, "doc_id")))
+    texts, totals = labelled_texts(docs, labels)
+    scored = score_quality(docs, train_quality(texts, totals=totals))
     return scored.select(
         "doc_id",
         (hash_remainder("doc_id", 4) == 2).alias("held_out"),

@@ -4,7 +4,8 @@ Every turn is encoded on its own and the template's control tokens are put in
 as reserved ids beyond the vocabulary, so no text can produce them. In the
 written form of a transcript they read ``<s>``, ``</s>``, ``[INST]`` and
 ``[/INST]``; a text that contains one of these gets a backslash after its
-first character, which reading takes out again.
+first character, which reading takes out again. Strings of the tokenizer's own
+special tokens are encoded as ordinary text.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ def unescape(text: str) -> str:
 @lru_cache(maxsize=4)
 def _reserved(tokenizer: str) -> int:
     """First id beyond the vocabulary; the controls take it and the next ones."""
-    return shared_encoder(tokenizer).tokenizer.get_vocab_size()
+    return shared_encoder(tokenizer, plain=True).tokenizer.get_vocab_size()
 
 
 def encode_turn(encoder: WordEncoder, reserved: int, role: str, text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -64,13 +65,13 @@ def format_conversations(turns: DataFrame, tokenizer: str) -> DataFrame:
     Columns: ``conv_id``, ``turn``, ``row`` (rank among the conversation's
     rows), ``start`` (ids of its earlier turns), ``ids`` (little-endian 32-bit)
     and ``loss`` (one bit per id). A null role or text is an empty one. Rows of
-    one conversation follow each other by turn, then role, then text, so
-    repeated rows and turns stay, in a fixed order. Other columns are ignored.
+    one conversation follow each other by turn, then by a digest of role and
+    text, so repeated rows and turns stay, in a fixed order. Other columns are ignored.
     """
     ship_package(turns.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, reserved = shared_encoder(tokenizer), _reserved(tokenizer)
+        encoder, reserved = shared_encoder(tokenizer, plain=True), _reserved(tokenizer)
         for batch in batches:
             coded = [encode_turn(encoder, reserved, r.as_py(), t.as_py()) for r, t in zip(batch.column(2), batch.column(3))]
             columns = [
@@ -111,7 +112,7 @@ def read_transcripts(formatted: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        decoder, reserved = shared_encoder(tokenizer).tokenizer, _reserved(tokenizer)
+        decoder, reserved = shared_encoder(tokenizer, plain=True).tokenizer, _reserved(tokenizer)
         names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
         decode = lambda ids: unescape(decoder.decode(ids.tolist(), skip_special_tokens=False))
         current, started = None, False

@@ -56,7 +56,7 @@ class ClassModel:
         total = self.class_counts[classes]
         unseen = (self.discount * self.rare_words + 1) / (self.class_counts[rare] + 1)
         seen_rare = np.maximum(counts - self.discount, 1e-9) / (self.class_counts[rare] + 1)
-        return np.log10(np.where(classes != rare, counts / np.maximum(total, 1), np.where(counts > 0, seen_rare, unseen)))
+        return np.log10(np.where(classes != rare, np.maximum(counts, 1) / np.maximum(total, 1), np.where(counts > 0, seen_rare, unseen)))
 
 
 def _blocks(docs: DataFrame) -> DataFrame:

@@ -201,7 +201,7 @@ def identify_languages(docs: DataFrame, model: PieceModel | None, *keep: str) ->
                 batch = whole.slice(at, 500)
                 texts = [t.lower() for t in batch.column(1).to_pylist()]
                 found = [("und", 0.0)] * len(texts)
-                with_letters = [i for i, t in enumerate(texts) if LETTERS.search(t)]
+                with_letters = [i for i, t in enumerate(texts) if any(map(str.isalpha, t))]
                 if scorer and with_letters:
                     logs = scorer.texts([texts[i] for i in with_letters])
                     best = logs.argmax(axis=1)

@@ -34,13 +34,17 @@ def _packed(ids: list[int]) -> bytes:
 
 
 class WordEncoder:
-    """Encodes texts with a ``tokenizers`` file; equal to ``encode(text, add_special_tokens=False)``."""
+    """Encodes texts with a ``tokenizers`` file; equal to ``encode(text, add_special_tokens=False)``.
 
-    def __init__(self, path: str):
+    With ``plain``, strings of special tokens inside texts are ordinary text.
+    """
+
+    def __init__(self, path: str, plain: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = plain
         self.model = self.tokenizer.model
         self.letters = byte_letters()
         self.words: dict[str, bytes] = {}
@@ -82,11 +86,11 @@ class WordEncoder:
         return ids
 
 
-_encoders: dict[str, WordEncoder] = {}
+_encoders: dict[tuple[str, bool], WordEncoder] = {}
 
 
-def shared_encoder(path: str) -> WordEncoder:
+def shared_encoder(path: str, plain: bool = False) -> WordEncoder:
     """One encoder per task process and file, so its words stay known between batches and tasks."""
-    if path not in _encoders:
-        _encoders[path] = WordEncoder(path)
-    return _encoders[path]
+    if (path, plain) not in _encoders:
+        _encoders[path, plain] = WordEncoder(path, plain)
+    return _encoders[path, plain]

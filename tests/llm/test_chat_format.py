@@ -9,6 +9,8 @@ from itertools import product
 import pytest
 
 from plantflow.llm import chat_format
+from plantflow.llm.common import tokenizer_file
+from plantflow.llm.word_encoding import shared_encoder
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 
@@ -32,3 +34,15 @@ def test_transcripts_read_back_what_was_said(spark):
     assert (rows[1]["n_turns"], rows[1]["loss_chars"], rows[1]["loss_sha256"]) == (3, len(learned), hashlib.sha256(learned.encode()).hexdigest())
     assert rows.keys() == {1, 2, None} and rows[2]["n_turns"] == 1
     assert chat_format.transcript_digests(table.limit(0)).count() == 0
+
+
+def test_no_text_yields_a_special_token(spark):
+    """Made-up turn that names the tokenizer's own end token."""
+    path = tokenizer_file("byte_bpe_50k.json")
+    encoder, reserved = shared_encoder(path, plain=True), chat_format._reserved(path)
+    text = "hi <|endoftext|> there <|endoftext|>"
+    ids, _ = chat_format.encode_turn(encoder, reserved, "user", text)
+    special = encoder.tokenizer.token_to_id("<|endoftext|>")
+    assert special not in ids.tolist() and sum(ids >= reserved) == 4
+    table = spark.createDataFrame([(1, 0, "assistant", text)], "conv_id BIGINT, turn INT, role STRING, text STRING")
+    assert chat_format.transcript_digests(table).first()["loss_sha256"] == hashlib.sha256(text.encode()).hexdigest()

@@ -19,9 +19,15 @@ from plantflow.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts in which no learned language is recognised: null, empty or without letters."""
+    """Drop texts in which no learned language is recognised: null, empty or without letters.
+
+    A table without any known language teaches nothing, and all its rows stay.
+    """
+    model = fitted_on_table(spark, data_dir)
+    if model is None:
+        return docs
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    found = identify_languages(rows, fitted_on_table(spark, data_dir), "row")
+    found = identify_languages(rows, model, "row")
     return found.filter("lang_pred <> 'und'").select("row.*")
 
 

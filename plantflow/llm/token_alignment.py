@@ -169,6 +169,15 @@ def shared_aligner(a_file: str, b_file: str) -> Aligner:
     return _aligners[a_file, b_file]
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers with their lowest bytes first, then the next ones, so that the mostly empty high ones compress."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+
+
 def _aligned(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
     """One row per document with its words as places in its block's list, and one row per block with that list."""
 
@@ -218,7 +227,7 @@ def _aligned(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
                     own = places[x:y] if whole[at] else places[:0]
                     groups = b"".join([aligner.texts[i] for i in own.tolist()])[:-1]
                     digest = hashlib.sha256(groups).hexdigest() if groups else ""
-                    rows.append((block, own.astype("<u4").tobytes(), names[low + at], *sums[at, :4].tolist(), digest))
+                    rows.append((block, _packed(own), names[low + at], *sums[at, :4].tolist(), digest))
                 columns = [pa.array(c, field.type) for c, field in zip([*zip(*rows)], [ALIGNED.field(n) for n in DOCUMENT])]
                 empty = {n: pa.nulls(len(rows), ALIGNED.field(n).type) for n in ALIGNED.names}
                 yield pa.RecordBatch.from_arrays(list((empty | dict(zip(DOCUMENT, columns))).values()), schema=ALIGNED)
@@ -271,7 +280,7 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
         words, starts, which = (np.frombuffer(rows.loc[is_list, c].iloc[0], t) for c, t in (("words", "<u4"), ("starts", "<i8"), ("which", "<i4")))
         answers = answers.sort_values("place")
         docs = rows[~is_list]
-        places = [np.searchsorted(words, np.frombuffer(w, "<u4")) for w in docs["words"]]
+        places = [np.searchsorted(words, _unpacked(w)) for w in docs["words"]]
         out = docs[["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]].copy()
         for name, column in (("n_best", "best"), ("count_sum", "n")):
             total = np.append(0, np.cumsum(answers[column].to_numpy().astype(np.int64)[which]))

@@ -261,7 +261,7 @@ def test_quality_of_held_out_documents(spark, sf001):
 
 def test_quality_sample_reaches_the_smallest_hashes(spark):
     known = spark.range(900).select((F.col("id") % 3 == 0).cast("int").alias("quality"), F.concat(F.lit("text "), F.col("id")).alias("text"))
-    last_range, totals = quality._smallest_hashes(known, 50)
+    last_range, totals = quality._smallest_hashes(known.withColumn("text_hash", F.xxhash64("text")), 50)
     assert totals == {0: 600, 1: 300}
     hashes = known.select("quality", F.shiftright(F.xxhash64("text"), 48)).collect()
     for label in (0, 1):

@@ -37,11 +37,16 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, values: np.ndarray) -> WaveletMatrix:
-        planes, rest = [], np.asarray(values, np.uint32)
-        for bit in reversed(range(int(rest.max()).bit_length() if rest.size else 0)):
-            ones = (rest >> np.uint32(bit)) & np.uint32(1) != 0
+        bits = int(np.max(values)).bit_length() if len(values) else 0
+        planes, rest = [], np.asarray(values, np.uint16 if bits <= 16 else np.uint32)
+        for bit in reversed(range(bits)):
+            ones = rest & rest.dtype.type(1 << bit) != 0
             planes.append(np.packbits(ones).tobytes())
-            rest = np.concatenate([rest[~ones], rest[ones]])
+            zeros = len(rest) - int(np.count_nonzero(ones))
+            parted = np.empty_like(rest)
+            np.compress(~ones, rest, out=parted[:zeros])
+            np.compress(ones, rest, out=parted[zeros:])
+            rest = parted
         return cls(planes, len(values))
 
     def _bits(self, plane: int) -> np.ndarray:

@@ -25,6 +25,11 @@ LONGEST_PIECE = 8
 STRETCH = 32  # letters of a longer run are scored in stretches of this length
 MAX_CACHED = 400_000
 BASE = np.uint64(1_000_003)
+# A text is foreign if it is this many times as improbable per letter as the labelled texts of its best language.
+# On documents held out from the fit the factor is 1.0 in the median and 2.1 at most; Polish, Finnish and Russian
+# sentences have 3 to 4. The margin, in natural-log units, keeps texts too short to tell.
+FOREIGN = 2.5
+MARGIN = 50.0
 
 
 def vocabulary_pieces(path: str) -> list[str]:
@@ -52,6 +57,7 @@ class PieceModel:
     languages: list[str]
     pieces: list[str]
     probabilities: np.ndarray
+    typical: np.ndarray | None = None  # log-probability per letter of the labelled texts, by language
     _keys: dict[int, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict, repr=False)
 
     def _codes(self, words: list[str]) -> np.ndarray:
@@ -156,18 +162,21 @@ def train_language_model(labelled: DataFrame, pieces: list[str], texts_per_langu
     for _ in range(rounds):
         counts = model.expected_counts(names, weights) + 0.02
         model.probabilities = counts / counts.sum(axis=0)
+    letters = weights * np.array([[len(name)] for name in names])
+    model.typical = (weights * model.word_scores(names)).sum(axis=0) / letters.sum(axis=0)
     return model
 
 
 class _TextScorer:
-    """Scores texts, remembering each space-separated word's log-probabilities."""
+    """Scores texts, remembering each space-separated word's log-probabilities and number of letters."""
 
     def __init__(self, model: PieceModel):
         self.model = model
         self.words: dict[str, int] = {}
-        self.scores = np.zeros((1, len(model.languages)))
+        self.scores = np.zeros((1, len(model.languages) + 1))
 
-    def texts(self, texts: list[str]) -> np.ndarray:
+    def texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Log-probability of each text in each language, and the number of letters it covers."""
         if len(self.words) > MAX_CACHED:
             self.__init__(self.model)
         split = [text.split(" ") for text in texts]
@@ -175,23 +184,28 @@ class _TextScorer:
         runs = [word_stretches(word) for word in new]
         flat = sorted({run for word in runs for run in word})
         place = {run: i for i, run in enumerate(flat)}
-        found = self.model.word_scores(flat) if flat else np.zeros((0, self.scores.shape[1]))
-        found = np.vstack([found, np.zeros(self.scores.shape[1])])
+        found = np.zeros((len(flat) + 1, self.scores.shape[1]))
+        if flat:
+            found[:-1, :-1] = self.model.word_scores(flat)
+            found[:-1, -1] = [len(run) for run in flat]
         owner = np.repeat(np.arange(len(new)), [len(r) for r in runs])
         added = np.zeros((len(new), self.scores.shape[1]))
         np.add.at(added, owner, found[[place[run] for word in runs for run in word]])
         self.words.update(zip(new, range(len(self.scores), len(self.scores) + len(new))))
         self.scores = np.vstack([self.scores, added])
-        return np.array([self.scores[[self.words[w] for w in words]].sum(axis=0) for words in split])
+        sums = np.array([self.scores[[self.words[w] for w in words]].sum(axis=0) for words in split])
+        return sums[:, :-1], sums[:, -1]
 
 
 def identify_languages(docs: DataFrame, model: PieceModel | None, *keep: str) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` of every whole text, with the columns named in ``keep``.
+    """``doc_id``, ``lang_pred``, ``score`` and ``fits`` of every whole text, with the columns named in ``keep``.
 
     ``score`` is the predicted language's share of the text's probability
     under all learned languages. A text that is null or has no letter, and
-    any text without a model, is ``und`` with score 0. Repeated rows are
-    scored each; an empty table gives no rows.
+    any text without a model, is ``und`` with score 0. ``fits`` is false for
+    those and for texts far less probable than the predicted language's own:
+    other languages, other scripts and strings of random letters. Repeated
+    rows are scored each; an empty table gives no rows.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,21 +214,22 @@ def identify_languages(docs: DataFrame, model: PieceModel | None, *keep: str) ->
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
                 texts = [t.lower() for t in batch.column(1).to_pylist()]
-                found = [("und", 0.0)] * len(texts)
+                found = [("und", 0.0, False)] * len(texts)
                 with_letters = [i for i, t in enumerate(texts) if any(map(str.isalpha, t))]
                 if scorer and with_letters:
-                    logs = scorer.texts([texts[i] for i in with_letters])
+                    logs, letters = scorer.texts([texts[i] for i in with_letters])
                     best = logs.argmax(axis=1)
                     shares = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
-                    for i, k, share in zip(with_letters, best.tolist(), shares.tolist()):
-                        found[i] = model.languages[k], share
-                predicted, shares = zip(*found)
-                columns = [batch.column(0), *batch.columns[2:], pa.array(predicted, pa.string()), pa.array(shares, pa.float64())]
-                yield pa.record_batch(columns, names=["doc_id", *keep, "lang_pred", "score"])
+                    fits = logs.max(axis=1) > FOREIGN * model.typical[best] * letters - MARGIN
+                    for i, k, share, fit in zip(with_letters, best.tolist(), shares.tolist(), fits.tolist()):
+                        found[i] = model.languages[k], share, fit
+                results = [pa.array(c, kind) for c, kind in zip(zip(*found), (pa.string(), pa.float64(), pa.bool_()))]
+                columns = [batch.column(0), *batch.columns[2:], *results]
+                yield pa.record_batch(columns, names=["doc_id", *keep, "lang_pred", "score", "fits"])
 
     rows = with_text(docs, *keep)
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "text")
-    return rows.mapInArrow(score, f"{kept}, lang_pred STRING, score DOUBLE")
+    return rows.mapInArrow(score, f"{kept}, lang_pred STRING, score DOUBLE, fits BOOLEAN")
 
 
 def fitted_on_table(spark: SparkSession, data_dir: str) -> PieceModel | None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from plantflow.llm import class_ngrams, language_id, quality
-from plantflow.llm.common import tokenizer_file
+from plantflow.llm.common import hash_remainder, read_documents, tokenizer_file
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 
@@ -24,6 +24,21 @@ def test_number_signs_are_no_letters(spark):
     assert found == {1: "und", 2: "de", 3: "und"}
 
 
+def test_only_texts_in_learned_languages_fit(spark, sf001):
+    """Sentences in other languages and random letters go, too short texts and all held-out documents stay."""
+    model = language_id.fitted_on_table(spark, sf001)
+    foreign = [
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+        "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+        "xqzvkj wqpzx kkjhgfq zzxcvb qwrtpsd fghjklz vbnmxz qqwzxk",  # made up for the test
+    ]
+    rows = spark.createDataFrame(list(enumerate([*foreign, "ok", None, "", "12"])), "doc_id BIGINT, text STRING")
+    fits = {r["doc_id"]: r["fits"] for r in language_id.identify_languages(rows, model).collect()}
+    assert [fits[i] for i in range(7)] == [False, False, False, True, False, False, False]
+    held_out = read_documents(spark, sf001).filter(hash_remainder("doc_id", 5) == 0)
+    assert language_id.identify_languages(held_out, model).filter("fits <> (lang_pred <> 'und')").count() == 0
+
+
 def test_scores_are_finite_without_training_texts(spark):
     docs = spark.createDataFrame([(1, "a b c"), (2, None)], "doc_id BIGINT, text STRING").withColumn("training", F.lit(False))
     rows = class_ngrams.score_texts(docs, "training").collect()

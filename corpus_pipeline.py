@@ -19,7 +19,7 @@ from plantflow.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts in which no learned language is recognised: null, empty or without letters.
+    """Drop texts in no learned language: null, empty, without letters, or far from the language they fit best.
 
     A table without any known language teaches nothing, and all its rows stay.
     """
@@ -28,7 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
         return docs
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
     found = identify_languages(rows, model, "row")
-    return found.filter("lang_pred <> 'und'").select("row.*")
+    return found.filter("fits").select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

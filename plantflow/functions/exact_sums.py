@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 # Parts kept per sum before those that became zero are dropped.
 LOOSE_PARTS = 8
 
+# Rows whose leading bits are summed at once, and how many bits those are: 2^22 numbers of 30 bits fit a double.
+SLICE_ROWS = 1 << 22
+SLICE_BITS = 30
+
 
 class ExactSums:
     """Running sums of vectors of one width, without rounding."""
@@ -40,6 +44,21 @@ class ExactSums:
             self.parts = np.take_along_axis(self.parts, zeros_first, axis=0)
             self.parts = self.parts[self.parts.any(axis=1)]
 
+    def add_rows(self, rows: np.ndarray) -> None:
+        """Add every row of a matrix: its numbers are cut into slices of bits whose column sums are exact."""
+        if not np.isfinite(rows).all():
+            for row in rows:
+                self.add(row)
+            return
+        for start in range(0, len(rows), SLICE_ROWS):
+            rest = np.array(rows[start : start + SLICE_ROWS], dtype=np.float64)
+            while rest.any():
+                _, exponent = np.frexp(np.abs(rest).max())
+                unit = np.ldexp(1.0, max(int(exponent) - SLICE_BITS, -1074))
+                leading = np.trunc(rest / unit) * unit
+                self.add(leading.sum(axis=0))
+                rest -= leading
+
     def columns(self) -> list[np.ndarray]:
         """The parts of each sum."""
         return [column[column != 0] for column in self.parts.T]

@@ -117,9 +117,9 @@ def assign_to_centres(
 def _summed_alignment(members: DataFrame, align: Callable, keys_ddl: str) -> DataFrame:
     """``(keys, pos, total, n)``: aligned member values summed per key and centre position.
 
-    ``align`` takes a batch and yields ``(key tuple, squared distance, sums,
-    counts)`` per member. ``pos = -1`` carries the squared distances and the
-    number of members.
+    ``align`` takes a batch and yields ``(key tuple, sums, counts, squared
+    distances)`` for some members of one key at a time, a row per member.
+    ``pos = -1`` carries the squared distances and the number of members.
     """
     keys = [column.split()[0] for column in keys_ddl.split(", ")]
 
@@ -128,11 +128,12 @@ def _summed_alignment(members: DataFrame, align: Callable, keys_ddl: str) -> Dat
 
         merged: dict = {}
         for pdf in batches:
-            for key, sqdist, sums, counts in align(pdf):
+            for key, sums, counts, sq in align(pdf):
                 if key not in merged:
-                    merged[key] = (ExactSums(len(sums) + 1), np.zeros(len(sums) + 1, dtype=np.int64))
-                merged[key][0].add(np.append(sqdist, sums))
-                merged[key][1][:] += np.append(1, counts)
+                    width = sums.shape[1] + 1
+                    merged[key] = (ExactSums(width), np.zeros(width, dtype=np.int64))
+                merged[key][0].add_rows(np.column_stack([sq, sums]))
+                merged[key][1][:] += np.append(len(sq), counts.sum(axis=0))
         for key, (totals, n) in merged.items():
             columns = dict(zip(keys, key))
             yield pd.DataFrame({**columns, "pos": np.arange(-1, len(n) - 1), "parts": totals.columns(), "n": n})
@@ -166,8 +167,9 @@ def alignment_totals(
         vals = [np.asarray(v, dtype=np.float64) for v in pdf["values"]]
         for m, cents in sets.items():
             label = np.argmin(distances_to_centres(vals, cents), axis=1)
-            sums, counts, sq = alignment_sums([cents[c] for c in label], vals)
-            yield from zip(((m, int(c)) for c in label), sq, sums, counts)
+            for c in np.unique(label):
+                for aligned in alignment_sums(cents[c], [vals[i] for i in np.flatnonzero(label == c)]):
+                    yield (m, int(c)), *aligned
 
     return _summed_alignment(series.select("values"), align, "model INT, label INT")
 
@@ -222,9 +224,9 @@ def _group_alignment(members: DataFrame, centres: dict, group_col: str) -> DataF
     def align(pdf):
         from plantflow.functions.dtw_kernels import alignment_sums
 
-        vals = [np.asarray(v, dtype=np.float64) for v in pdf["values"]]
-        sums, counts, sq = alignment_sums([cents[g] for g in pdf[group_col]], vals)
-        yield from zip(((g,) for g in pdf[group_col]), sq, sums, counts)
+        for g, part in pdf.groupby(group_col):
+            for aligned in alignment_sums(cents[g], [np.asarray(v, dtype=np.float64) for v in part["values"]]):
+                yield (g,), *aligned
 
     return _summed_alignment(members.select(group_col, "values"), align, f"{group_col} {group_type}")
 

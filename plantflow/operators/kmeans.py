@@ -149,8 +149,7 @@ def _cluster_stats(assigned: DataFrame, id_col: str) -> DataFrame:
         for pdf in batches:
             for label, part in pdf.groupby("label"):
                 least, squares, n = stats.get(label, (part[id_col].iloc[0], ExactSums(1), 0))
-                for distance in part["distance"]:
-                    squares.add(np.array([distance * distance]))
+                squares.add_rows(part[["distance"]].to_numpy() ** 2)
                 stats[label] = (min(least, part[id_col].min()), squares, n + len(part))
         for label, (least, squares, n) in stats.items():
             parts = squares.columns()[0]

@@ -311,3 +311,39 @@ def test_slice_statistics_and_assignment_values(spark, odd_dir):
     found = sorted(curve_jobs.plant_slice_job(spark, odd_dir).collect(), key=lambda r: r.pos)
     assert [r.pos for r in found] == list(range(len(gold)))
     assert [(r.date, r.country) for r in found] == [(r.date, r.country) for r in gold]
+
+
+def test_lower_bounds_keep_every_pair_within_its_limit():
+    from plantflow.functions import dtw_kernels
+
+    rng = np.random.default_rng(8)
+    curves = [np.round(rng.lognormal(2, 1) * rng.random(rng.integers(1, 12)), 1) for _ in range(60)]
+    left, right = np.triu_indices(60, k=1)
+    sq = dtw_kernels.pair_distances(curves, curves, left, right)
+    assert np.array_equal(dtw_kernels.pairs_within(curves, left, right, sq), np.arange(len(sq)))
+    assert len(dtw_kernels.pairs_within(curves, left, right, np.full(len(sq), np.median(sq)))) < 0.75 * len(sq)
+
+
+def test_nearest_search_computes_few_of_the_pairs():
+    from plantflow.functions import dtw_kernels
+
+    rng = np.random.default_rng(9)
+    curves = [rng.lognormal(3, 2) * (1 + rng.random(30)) for _ in range(200)]
+    left, right = np.triu_indices(200, k=1)
+    sq = dtw_kernels.pair_distances(curves, curves, left, right)
+    nearest = np.full(200, np.inf)
+    np.minimum.at(nearest, left, sq)
+    np.minimum.at(nearest, right, sq)
+    kept = dtw_kernels.pairs_within(curves, left, right, np.maximum(nearest[left], nearest[right]))
+    assert len(kept) < 0.2 * len(sq)
+    assert set(np.flatnonzero((sq == nearest[left]) | (sq == nearest[right]))) <= set(kept)
+
+
+def test_batches_of_pairs_stay_within_the_cell_budget():
+    from plantflow.functions import dtw_kernels
+
+    lengths = np.random.default_rng(2).integers(1, 92, size=(2, 50_000))
+    cells = lambda n, m: 5 * (n + 1) + 2 * m
+    chunks = list(dtw_kernels._chunks(*lengths, cells, dtw_kernels.CELL_BUDGET))
+    assert sorted(np.concatenate(chunks)) == list(range(50_000))
+    assert all(len(c) * cells(lengths[0][c].max(), lengths[1][c].max()) <= dtw_kernels.CELL_BUDGET for c in chunks)

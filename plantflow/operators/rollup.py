@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantflow.functions.columns import truncate_time
-from plantflow.functions.sizing import BROADCAST_ROWS, bounded_broadcast
+from plantflow.functions.sizing import BROADCAST_ROWS, GROUPED_ROWS, bounded_broadcast, spread_by_rows
 
 GOLD_COLUMNS = ["country", "date", "average_irradiation", "plant_id", "energy_produced"]
 REGISTRY_COLUMNS = ["plant_id", "country", "average_irradiation"]
@@ -43,18 +43,21 @@ def period_sums(readings: DataFrame, grain: str = "day") -> DataFrame:
     Readings with a null ``plant_id`` are dropped; a null date stays a null
     group key.
     """
-    return (
-        readings.where(F.col("plant_id").isNotNull())
-        .select(
-            "plant_id",
-            truncate_time(readings, "date", grain).alias("date"),
-            "energy_produced",
-        )
-        .groupBy("plant_id", "date")
-        .agg(F.sum("energy_produced").alias("energy_produced"))
+    return _sums(_periods(readings, grain))
+
+
+def _periods(readings: DataFrame, grain: str) -> DataFrame:
+    return readings.where(F.col("plant_id").isNotNull()).select(
+        "plant_id",
+        truncate_time(readings, "date", grain).alias("date"),
+        "energy_produced",
     )
 
 
+def _sums(periods: DataFrame) -> DataFrame:
+    return periods.groupBy("plant_id", "date").agg(F.sum("energy_produced").alias("energy_produced"))
+
+
 def reporting_rollup(
     registry: DataFrame, sums: DataFrame, broadcast_rows: int = BROADCAST_ROWS
 ) -> DataFrame:
@@ -114,10 +117,18 @@ def daily_production(
 
 
 def hourly_production(
-    plant_minute: DataFrame, plant_hour: DataFrame, readings: DataFrame
+    plant_minute: DataFrame, plant_hour: DataFrame, readings: DataFrame, rows_per_task: int = GROUPED_ROWS
 ) -> DataFrame:
-    """As ``daily_production``, at the grain of the UTC hour."""
-    return rollup(plant_registry(plant_minute, plant_hour), readings, "hour")
+    """As ``daily_production``, at the grain of the UTC hour.
+
+    Most plants send one reading an hour, so there are nearly as many sums as
+    readings; they are spread over tasks by the number of readings.
+    """
+    registry = plant_registry(plant_minute, plant_hour)
+    periods = spread_by_rows(
+        _periods(readings, "hour"), "plant_id", "date", rows=readings.count(), rows_per_task=rows_per_task
+    )
+    return reporting_rollup(registry, _sums(periods)).unionByName(silent_plants(registry, period_sums(readings, "hour")))
 
 
 def distinct_readings(readings: DataFrame) -> DataFrame:

@@ -187,3 +187,16 @@ def test_emptied_days_leave_no_stale_gold(spark, scratch_dir):
     corrected = readings.where("day(date) = 2")
     incremental.backfill_days(spark, path, registry, corrected, dt.date(2024, 4, 1), dt.date(2024, 4, 1))
     assert stored() == [(1, 2, 3.0), (2, 2, 7.0)]
+
+
+def test_hourly_sums_get_more_tasks_when_readings_grow(spark, sf0001):
+    from plantflow.operators import rollup
+    from plantflow.plans.rollup_jobs import load_inputs
+
+    inputs = load_inputs(spark, sf0001)
+    usual = rollup.hourly_production(*inputs)
+    small_tasks = rollup.hourly_production(*inputs, rows_per_task=inputs[2].count() // 40)
+    assert small_tasks.rdd.getNumPartitions() >= 40
+    keys = ["country", "date", "average_irradiation", "plant_id"]
+    assert small_tasks.select(*keys).exceptAll(usual.select(*keys)).count() == 0
+    assert small_tasks.count() == usual.count()

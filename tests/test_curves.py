@@ -233,6 +233,33 @@ def test_country_medoid_and_mean_curve(spark, odd_dir):
         assert rows[0].inertia <= start_inertia * (1 + 1e-9) + 1e-9
 
 
+def test_medoid_of_a_large_group_needs_few_full_comparisons(spark, monkeypatch):
+    from plantflow.functions.dtw_kernels import pair_distances
+    from plantflow.operators import pairwise
+
+    rng = np.random.default_rng(6)
+    curves = [rng.lognormal(2.0, 1.0) * rng.uniform(0.9, 1.1, rng.integers(1, 9)) for _ in range(400)]
+    curves[7] = -curves[7]
+    one, other = np.divmod(np.arange(400 * 400), 400)
+    cost = pair_distances(curves, curves, one, other).reshape(400, 400).sum(axis=1)
+    best = int(np.argmin(cost))
+    curves.append(curves[best])  # as good as the medoid, with a larger id
+    cost_of_best = cost[best]
+    compared = []
+    full = pairwise.squared_distance_sums
+
+    def counted(members, candidates, *rest):
+        compared.append(candidates.count())
+        return full(members, candidates, *rest)
+
+    monkeypatch.setattr(pairwise, "squared_distance_sums", counted)
+    members = make_series(spark, list(enumerate(curves))).withColumn("country", F.lit("FR"))
+    got = pairwise.group_medoids(members, "country").collect()
+    assert [(r.country, r.medoid_plant_id, r.n_plants) for r in got] == [("FR", best, 401)]
+    assert got[0].cost == pytest.approx(cost_of_best, rel=1e-9)
+    assert sum(compared) < 200
+
+
 def test_shared_round_fits_equal_separate_fits(spark, sf0001):
     s = curve_jobs.daily_series(spark, sf0001).checkpoint()
     many = kmeans.fit_many(s, [2, 3, 4], seed=0)

@@ -4,6 +4,8 @@ A BPE encoding is the only sequence of tokens in which every neighbouring
 pair encodes to itself. So the encoding of a word's prefix is a shorter
 prefix's encoding plus one token, and going through a word once, character
 by character, finds the last token, and with it the count, of every prefix.
+Words are gone through in alphabetical order, each from where it differs from
+the one before.
 
 Counts are stored as their differences, one signed byte per character: the
 count of ``text[:n]`` is the sum of the first ``n``.
@@ -15,7 +17,8 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +30,7 @@ from plantflow.llm.word_encoding import byte_letters
 
 MAX_CACHED = 500_000
 LONGEST_CACHED = 60
-SHARED_PREFIX = 8
+ROWS_AT_ONCE = 1000
 # Runs that the pre-tokenizer takes whole: letters, or one digit, or punctuation without apostrophes.
 PLAIN_WORD = re.compile(r"(?:[a-zß-öø-ÿ\n]|[!-&(-/:-@\[-`{-~])+\Z")
 PLAIN_RUN = re.compile(r"[a-zß-öø-ÿ]+|\n|[!-&(-/:-@\[-`{-~]+")
@@ -35,6 +38,31 @@ PLAIN_RUN = re.compile(r"[a-zß-öø-ÿ]+|\n|[!-&(-/:-@\[-`{-~]+")
 CHARACTER = re.compile(r"[^̀-ͯ][̀-ͯ]*|[̀-ͯ]+")
 
 
+def _packed(counts: list[int]) -> bytes:
+    """Differences of ``counts`` from 0 on, as signed bytes."""
+    steps = [n - before for before, n in zip([0, *counts], counts)]
+    if max(steps) > 127 or min(steps) < -128:  # a step beyond a byte is shared with the characters before it
+        for at in range(len(steps) - 1, 0, -1):
+            kept = min(127, max(-128, steps[at]))
+            steps[at - 1] += steps[at] - kept
+            steps[at] = kept
+    return array("b", steps).tobytes()
+
+
+class _KnownWords(dict):
+    """Steps by word, found on first use. Long words are not kept."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, word: str) -> bytes:
+        steps = self.find(word)
+        if len(word) <= LONGEST_CACHED:
+            self[word] = steps
+        return steps
+
+
 class PrefixCounter:
     """Counts by the rules of a ``tokenizers`` BPE file whose pre-tokenizer drops white space."""
 
@@ -47,16 +75,21 @@ class PrefixCounter:
             stored = json.load(file)
         model = stored["model"]
         self.vocabulary = model["vocab"]
-        self.longest = max(map(len, self.vocabulary))
         self.end = model.get("end_of_word_suffix") or ""
         self.special = [t["content"] for t in stored["added_tokens"]]
         pairs = (tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"])
         self.merges = {pair: rank for rank, pair in enumerate(pairs)}
         self.letters = byte_letters()
-        self.neighbours: dict[tuple[str, str], bool] = {}
-        self.heads: dict[str, tuple[list[str], list[int], list[int]]] = {}
+        # By token: which tokens it may follow, as far as known.
+        self.follows: dict[str, dict[str, bool]] = {token: {} for token in self.vocabulary}
+        self.pairs = 0
+        # The run gone through last, and for each of its prefixes, from the empty one: its last token and its
+        # count within a longer run, and its count as a run. These differ where the vocabulary marks a word's last token.
+        self.run = ""
+        self.last, self.count, self.whole = [""], [0], [0]
         self.runs: dict[str, list[int]] = {}
-        self.words: dict[str, bytes] = {}
+        self.plain_runs: dict[str, bytes] = {}
+        self.words = _KnownWords(self._word)
 
     def _merge(self, symbols: list[str]) -> list[str]:
         while len(symbols) > 1:
@@ -70,16 +103,17 @@ class PrefixCounter:
 
     def _fits(self, left: str, right: str) -> bool:
         """Whether ``right`` follows ``left`` in an encoding; with an empty ``left``, whether it can begin one."""
-        known = self.neighbours.get((left, right))
-        if known is None:
-            end = self.end if self.end and right.endswith(self.end) else ""
-            symbols = [*left, *right.removesuffix(end)]
-            symbols[-1] += end
-            known = self._merge(symbols) == ([left, right] if left else [right])
-            if len(self.neighbours) > 4 * MAX_CACHED:
-                self.neighbours.clear()
-            self.neighbours[left, right] = known
-        return known
+        end = self.end if self.end and right.endswith(self.end) else ""
+        symbols = [*left, *right.removesuffix(end)]
+        symbols[-1] += end
+        fits = self._merge(symbols) == ([left, right] if left else [right])
+        self.pairs += 1
+        if self.pairs > 4 * MAX_CACHED:
+            self.pairs = 0
+            for known in self.follows.values():
+                known.clear()
+        self.follows[right][left] = fits
+        return fits
 
     def run_counts(self, run: str) -> list[int]:
         """Token counts of every prefix of ``run``, one pre-tokenizer piece in the byte-level alphabet."""
@@ -87,67 +121,81 @@ class PrefixCounter:
         if found is None:
             if len(self.runs) > MAX_CACHED:
                 self.runs.clear()
-            found = self._states(run)[2][1:]
+            found = self._counts(run)[1:]
             if len(run) <= LONGEST_CACHED:
                 self.runs[run] = found
         return found
 
-    def _states(self, run: str) -> tuple[list[str], list[int], list[int]]:
-        """For each prefix, from the empty one: its last token and count within a longer run, and its count as a run.
-
-        The two differ where the vocabulary marks a word's last token.
-        """
-        if len(run) > SHARED_PREFIX:  # words begin alike far more often than they are alike
-            head = run[:SHARED_PREFIX]
-            if head not in self.heads:
-                if len(self.heads) > MAX_CACHED:
-                    self.heads.clear()
-                self.heads[head] = self._states(head)
-            last, count, whole = map(list.copy, self.heads[head])
-        else:
-            last, count, whole = [""], [0], [0]
-        vocabulary, end, neighbours, fits = self.vocabulary, self.end, self.neighbours, self._fits
-        for stop in range(len(last), len(run) + 1):
-            # Only one start is right. It is seldom before that of the last token so far, so those come last.
-            near = stop - 1 - len(last[-1])
-            starts = [*range(near, stop), *range(near - 1, max(-1, stop - self.longest - 1), -1)]
-            for start in starts:
-                token = run[start:stop]
-                if token in vocabulary:
-                    pair = last[start], token
-                    if neighbours[pair] if pair in neighbours else fits(*pair):
-                        break
-            last.append(token)
+    def _counts(self, run: str) -> list[int]:
+        """Token counts of every prefix of ``run``, from the empty one, going on from what it shares with the last run."""
+        before, last, count, whole, end = self.run, self.last, self.count, self.whole, self.end
+        shared = 0
+        for a, b in zip(before, run):
+            if a != b:
+                break
+            shared += 1
+        del last[shared + 1 :], count[shared + 1 :], whole[shared + 1 :]
+        self.run = run
+        for stop in range(shared + 1, len(run) + 1):
+            start = self._last_start(run, stop, last, stop - 1 - len(last[-1]))
+            last.append(run[start:stop])
             count.append(count[start] + 1)
             if end:
-                for start in starts:
-                    token = run[start:stop] + end
-                    if token in vocabulary:
-                        pair = last[start], token
-                        if neighbours[pair] if pair in neighbours else fits(*pair):
-                            break
+                start = self._last_start(run, stop, last, start, end)
             whole.append(count[start] + 1)
-        return last, count, whole
+        return whole
+
+    def _last_start(self, run: str, stop: int, last: list[str], likely: int, end: str = "") -> int:
+        """Where the last token of ``run[:stop]`` begins, given the last token of every shorter prefix.
+
+        Only one start is right. It is seldom before ``likely``, so those come last.
+        """
+        follows = self.follows
+        for start in chain(range(likely, stop), range(likely - 1, -1, -1)):
+            token = run[start:stop] + end
+            if token in follows:
+                left, known = last[start], follows[token]
+                if known[left] if left in known else self._fits(left, token):
+                    return start
+        raise ValueError(f"the vocabulary has no token for the end of {run[:stop]!r}")
 
     def _library(self, text: str) -> int:
         return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _plain(self, word: str) -> list[int]:
-        counts, before = [], 0
-        for run in PLAIN_RUN.findall(word):
-            if run == "\n":
-                counts.append(before)
-                continue
-            if run.isascii():
-                found = self.run_counts(run)
-            else:
-                encoded = [c.encode() for c in run]
-                ends = np.cumsum([len(c) for c in encoded]) - 1
-                found = self.run_counts(b"".join(encoded).decode("latin-1").translate(self.letters))
-                found = [found[e] for e in ends]
-            counts += [before + n for n in found]
-            before = counts[-1]
-        return counts
+    def _spelled(self, run: str) -> str:
+        """``run`` in the byte-level alphabet."""
+        return run if run.isascii() else run.encode().decode("latin-1").translate(self.letters)
+
+    def _plain(self, run: str, spelled: str) -> bytes:
+        """Steps of one match of ``PLAIN_RUN``."""
+        if run == "\n":
+            return b"\0"
+        counts = self._counts(spelled)
+        if len(spelled) > len(run):
+            return _packed([counts[stop] for stop in accumulate(len(c.encode()) for c in run)])
+        return _packed(counts[1:])
+
+    def learn(self, texts: list[str]) -> None:
+        """Go through the new words of ``texts`` together, which takes less time than text by text."""
+        if len(self.words) > MAX_CACHED:
+            self.words.clear()
+        if len(self.plain_runs) > MAX_CACHED:
+            self.plain_runs.clear()
+        words: set[str] = set()
+        for text in texts:
+            words.update(text.split(" "))
+        words.difference_update(self.words)
+        runs: set[str] = set()
+        for word in words:
+            lower = word.lower()
+            if len(word) <= LONGEST_CACHED and self._is_plain(word, lower):
+                runs.update(PLAIN_RUN.findall(lower))
+        runs.difference_update(self.plain_runs)
+        for spelled, run in sorted((self._spelled(run), run) for run in runs):
+            self.plain_runs[run] = self._plain(run, spelled)
+
+    def _is_plain(self, word: str, lower: str) -> bool:
+        return len(lower) == len(word) and PLAIN_WORD.match(lower) is not None and not any(s in word for s in self.special)
 
     def _any(self, word: str) -> list[int]:
         """Counts for words with digits, marks, other scripts or control strings.
@@ -186,31 +234,14 @@ class PrefixCounter:
         if not word:
             return b""
         lower = word.lower()
-        plain = len(lower) == len(word) and PLAIN_WORD.match(lower) and not any(s in word for s in self.special)
-        counts = self._plain(lower) if plain else self._any(word)
-        steps = [n - before for before, n in zip([0, *counts], counts)]
-        if max(steps) > 127 or min(steps) < -128:  # a step beyond a byte is shared with the characters before it
-            for at in range(len(steps) - 1, 0, -1):
-                kept = min(127, max(-128, steps[at]))
-                steps[at - 1] += steps[at] - kept
-                steps[at] = kept
-        return array("b", steps).tobytes()
+        if not self._is_plain(word, lower):
+            return _packed(self._any(word))
+        known = self.plain_runs
+        return b"".join([known[run] if run in known else self._plain(run, self._spelled(run)) for run in PLAIN_RUN.findall(lower)])
 
     def steps(self, text: str) -> bytes:
         """One signed byte per character of ``text``: what it adds to the number of tokens."""
-        words = text.split(" ")
-        known = self.words
-        new = set(words).difference(known)
-        if len(known) > MAX_CACHED:
-            known.clear()
-            new = set(words)
-        for word in new:
-            known[word] = self._word(word)
-        steps = b"\0".join([known[w] for w in words])
-        for word in new:
-            if len(word) > LONGEST_CACHED:
-                del known[word]
-        return steps
+        return b"\0".join(map(self.words.__getitem__, text.split(" ")))
 
 
 def tokens_before(steps: bytes, end: int | None = None) -> int:
@@ -240,7 +271,11 @@ def prefix_token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
             _counters[tokenizer] = PrefixCounter(tokenizer)
         counter = _counters[tokenizer]
         for batch in batches:
-            steps = [counter.steps(text.as_py()) for text in batch.column(1)]
+            steps: list[bytes] = []
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                texts = batch.column(1).slice(at, ROWS_AT_ONCE).to_pylist()
+                counter.learn(texts)
+                steps += map(counter.steps, texts)
             columns = [batch.column(0), batch.column(2), pa.array([tokens_before(s) for s in steps], pa.int64()), pa.array(steps, pa.binary())]
             yield pa.record_batch(columns, names=["doc_id", "n_bytes", "n_tokens", "steps"])
 

@@ -104,6 +104,15 @@ def test_counts_hold_at_every_prefix():
         assert prefix_counts.tokens_before(counter.steps(odd)) == count(odd)
 
 
+def test_words_of_many_texts_count_as_they_do_alone():
+    path = tokenizer_file("word_bpe_49k.json")
+    texts = [prose(40), prose(40).title(), "the\nthe, ßathe ßathé -- the", "don't 12 <|endoftext|>the 中文 " + "the" * 30, ""]
+    counter = prefix_counts.PrefixCounter(path)
+    counter.learn(texts)
+    assert {run for text in texts[:2] for run in text.lower().split(" ")} <= set(counter.plain_runs)
+    assert [counter.steps(text) for text in texts] == [prefix_counts.PrefixCounter(path).steps(text) for text in texts]
+
+
 def test_wavelet_matrix_answers_like_a_list():
     values = np.array([DRAW.randrange(0, 9) ** 3 for _ in range(777)], np.uint32)
     matrix = token_files.WaveletMatrix.build(values)

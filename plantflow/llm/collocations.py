@@ -31,7 +31,7 @@ from plantflow.sources.tables import table_path
 
 LONGEST = 4
 KINDS = byte_kinds(b" \t", b".,;:!?\n\x0b\x0c\r")
-RANGE_BITS, RANGES = 20, 128  # the table has 2^27 places: 16 MB as bits
+RANGE_BITS, RANGES = 16, 2048  # the table has 2^27 places: 16 MB as bits; one within its range takes two bytes
 COUNTED = "lang STRING, words ARRAY<STRING>, a BIGINT, open BOOLEAN"
 
 
@@ -68,6 +68,16 @@ def _language_hashes(langs: pa.Array) -> np.ndarray:
     return np.array([xxh3_64_intdigest(lang) for lang in langs.to_pylist()], np.uint64)
 
 
+def _counted_places(places: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Sorted ``places`` and their counts, a row for each range of the table."""
+    cuts = np.searchsorted(places, np.arange(RANGES + 1) << RANGE_BITS)
+    used = np.flatnonzero(np.diff(cuts))
+    inner = (places & ((1 << RANGE_BITS) - 1)).astype(np.uint16)
+    slices = [slice(cuts[r], cuts[r + 1]) for r in used]
+    columns = [pa.array(used, pa.int32()), *(pa.array([c[s].tobytes() for s in slices], pa.binary()) for c in (inner, counts))]
+    return pa.record_batch(columns, names=["part", "places", "counts"])
+
+
 def _frequent_places(texts: DataFrame, least: int, tables: list[np.ndarray]) -> np.ndarray:
     """Bits of a table's places that hold at least ``least`` occurrences; its size does not depend on the input.
 
@@ -83,12 +93,7 @@ def _frequent_places(texts: DataFrame, least: int, tables: list[np.ndarray]) ->
                 found = [places[open_] for places, open_ in zip(windows.places[-2:], windows.open[-2:])]
                 places, counts = np.unique(np.concatenate(found), return_counts=True)
                 counts = np.minimum(counts, least).astype(np.uint8 if least < 256 else np.int64)
-                cuts = np.searchsorted(places, np.arange(RANGES + 1) << RANGE_BITS)
-                used = np.flatnonzero(np.diff(cuts))
-                inner = (places & ((1 << RANGE_BITS) - 1)).astype(np.int32)
-                slices = [slice(cuts[r], cuts[r + 1]) for r in used]
-                columns = [pa.array(used, pa.int32()), *(pa.array([c[s].tobytes() for s in slices], pa.binary()) for c in (inner, counts))]
-                yield pa.record_batch(columns, names=["part", "places", "counts"])
+                yield _counted_places(places, counts)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted by range, so one range is open at a time."""
@@ -104,7 +109,7 @@ def _frequent_places(texts: DataFrame, least: int, tables: list[np.ndarray]) ->
                     if part is not None:
                         yield bits()
                     part, table = key, np.zeros(1 << RANGE_BITS, np.int64)
-                table[np.frombuffer(places, np.int32)] += np.frombuffer(counts, np.uint8 if least < 256 else np.int64)
+                table[np.frombuffer(places, np.uint16)] += np.frombuffer(counts, np.uint8 if least < 256 else np.int64)
         if part is not None:
             yield bits()
 

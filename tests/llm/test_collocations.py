@@ -6,9 +6,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from plantflow.llm.collocations import collocations
+from plantflow.llm.collocations import RANGE_BITS, RANGES, _counted_places, collocations
 
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING, words STRING, a BIGINT, part INT, path INT, n INT"
 
@@ -70,3 +71,11 @@ def test_collocations_equal_a_plain_count(spark, table, least, top, parts):
 
 def test_no_rows_give_no_phrases(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_a_counted_place_takes_three_bytes():
+    places = np.unique(np.random.default_rng(1).integers(0, RANGES << RANGE_BITS, 50_000))
+    rows = _counted_places(places, np.ones(len(places), np.uint8)).to_pylist()
+    assert sum(len(row["places"]) + len(row["counts"]) for row in rows) == 3 * len(places)
+    found = [(row["part"] << RANGE_BITS) + np.frombuffer(row["places"], np.uint16).astype(np.int64) for row in rows]
+    assert np.array_equal(np.concatenate(found), places)

@@ -200,3 +200,15 @@ def test_hourly_sums_get_more_tasks_when_readings_grow(spark, sf0001):
     keys = ["country", "date", "average_irradiation", "plant_id"]
     assert small_tasks.select(*keys).exceptAll(usual.select(*keys)).count() == 0
     assert small_tasks.count() == usual.count()
+
+
+def test_no_task_groups_more_rows_than_asked_for(spark):
+    from pyspark.sql import functions as F
+
+    from plantflow.functions.sizing import spread_by_rows
+
+    rows = spark.range(6000).select(F.xxhash64("id").alias("id"), F.lit(1).alias("value"))
+    sums = spread_by_rows(rows, "id", rows_per_task=1000).groupBy("id").agg(F.sum("value").alias("value"))
+    held = [r["count"] for r in sums.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(held) == 6000
+    assert max(held) < 1500
